@@ -30,13 +30,14 @@ def typed_columns() -> dict[str, Column]:
     return cols
 
 
-def cast_numeric_columns(df: DataFrame, order_key: str = "row_id") -> DataFrame:
+def cast_numeric_columns(df: DataFrame, order_key: str = "row_id", carry: Sequence[str] = ()) -> DataFrame:
     """Type the raw fields: integers, 32-bit floats and the contract date.
 
     Text that does not read as its type becomes NULL.  Text fields are copied
-    unchanged.  The result has ``order_key`` and the 11 fields in feed order.
+    unchanged.  The result has the ``carry`` columns, ``order_key`` and the
+    11 fields in feed order.
     """
-    return df.withColumns(typed_columns()).select(order_key, *RAW_FIELDS)
+    return df.withColumns(typed_columns()).select(*carry, order_key, *RAW_FIELDS)
 
 
 def dedup_transactions(
@@ -71,9 +72,14 @@ def clean_transactions(
     order_key: str = "row_id",
     excluded_floor: int = EXCLUDED_FLOOR,
     drop_blank: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Type, deduplicate, then filter raw feed records (the project's cleaning chain)."""
-    typed = cast_numeric_columns(raw, order_key)
+    """Type, deduplicate, then filter raw feed records (the project's cleaning chain).
+
+    ``carry`` columns are kept as they are; a carried column that splits the
+    data (such as a requested year) belongs in ``keys`` too.
+    """
+    typed = cast_numeric_columns(raw, order_key, carry)
     kept = dedup_transactions(typed, keys, order_key)
     return filter_named_buildings(filter_floor(kept, excluded_floor), drop_blank)
 

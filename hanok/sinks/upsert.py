@@ -1,0 +1,62 @@
+"""Keyed upserts into a partitioned Parquet table.
+
+Spark's built-in file sources have no MERGE, so an upsert is written as a
+DataFrame job: read the stored partitions that the new rows touch, keep the
+winning row per key among stored and new rows, cut the lineage with a
+reliable checkpoint, and replace only those partitions (dynamic partition
+overwrite).  Untouched partitions keep their files, so the cost of an upsert
+follows the size of the batch, not of the table.  Applying the same rows
+twice leaves the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from hanok.sinks.storage import checkpoint
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was stored there yet."""
+    try:
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def upsert(
+    incoming: DataFrame,
+    path: str,
+    key: Sequence[str],
+    order: Sequence[Column],
+    partition_col: str,
+) -> DataFrame:
+    """Merge ``incoming`` into the table at ``path``: per key the first row under ``order`` wins.
+
+    ``partition_col`` must be a function of the key, so all rows of a key
+    live in one partition.  Returns the merged rows of the touched partitions.
+    """
+    spark = incoming.sparkSession
+    stored = read_if_exists(spark, path, incoming.schema)
+    both = incoming
+    if stored is not None:
+        touched = incoming.select(partition_col).distinct()
+        both = stored.join(touched, partition_col, "left_semi").unionByName(incoming)
+    w = Window.partitionBy(*key).orderBy(*order)
+    winners = both.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    merged = checkpoint(winners)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+    return merged
