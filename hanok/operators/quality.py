@@ -20,13 +20,12 @@ def _failure_checks() -> dict[str, Column]:
 def raw_record_validation(records: DataFrame) -> DataFrame:
     """One row per ``row_id`` with the fields that fail typing, in feed order.
 
-    Copies of a record landed twice are folded into one row, flagged by
-    ``landed_twice``; the count comes from a map-side partial aggregation.
-    The raw fields are kept so invalid records can be set aside.
+    Copies of a record landed twice are equal in every field, so grouping on
+    all columns folds them into one row, flagged by ``landed_twice``; the
+    count is a hash aggregation, partial on the map side.  The raw fields are
+    kept so invalid records can be set aside.
     """
-    per_id = records.groupBy("row_id").agg(
-        F.count(F.lit(1)).alias("_copies"), *[F.first(f).alias(f) for f in RAW_FIELDS]
-    )
+    per_id = records.groupBy("row_id", *RAW_FIELDS).agg(F.count(F.lit(1)).alias("_copies"))
     checks = _failure_checks()
     bad = F.filter(
         F.array(*[F.when(checks[f], F.lit(f)) for f in CHECKED_FIELDS]), lambda x: x.isNotNull()
@@ -79,28 +78,26 @@ def column_quality_profile(records: DataFrame) -> DataFrame:
 def duplicate_sale_report(typed: DataFrame, excluded_floor: int = EXCLUDED_FLOOR) -> DataFrame:
     """Keys (building, contract day) held by two or more records, and what the dedup does to them.
 
-    ``kept_dropped`` is true when the surviving record is later removed by the
-    floor or name filter, so the key vanishes from the cleaned table.  The
-    survivor is found with ``min`` over a struct led by ``row_id``, a partial
-    aggregation that stays cheap for a key holding many records.
+    ``typed`` holds one row per ``row_id``.  ``kept_dropped`` is true when the
+    surviving record is later removed by the floor or name filter, so the key
+    vanishes from the cleaned table; the survivor's floor comes from
+    ``min_by(FLR, row_id)``, and its name is the key's.  All aggregates have
+    fixed-width buffers, so they run as hash aggregations, partial on the map
+    side, and a key holding many records stays cheap.
     """
-    survivor = F.min(F.struct("row_id", "FLR", "BLDG_NM"))
     per_key = typed.groupBy(*DEDUP_KEYS).agg(
-        F.count_distinct("row_id").alias("records"),
-        survivor.alias("_kept"),
+        F.count(F.lit(1)).alias("records"),
+        F.min("row_id").alias("kept_row_id"),
+        F.min_by("FLR", "row_id").alias("_kept_floor"),
         F.count_distinct("THING_AMT").alias("distinct_prices"),
     )
-    kept_floor = F.col("_kept.FLR")
-    dropped = (
-        kept_floor.isNull()
-        | (kept_floor == F.lit(excluded_floor))
-        | F.col("_kept.BLDG_NM").isNull()
-    )
+    kept_floor = F.col("_kept_floor")
+    dropped = kept_floor.isNull() | (kept_floor == F.lit(excluded_floor)) | F.col("BLDG_NM").isNull()
     return per_key.where(F.col("records") >= 2).select(
         "BLDG_NM",
         "CTRT_DAY",
         F.col("records").cast("long"),
-        F.col("_kept.row_id").alias("kept_row_id"),
+        "kept_row_id",
         F.col("distinct_prices").cast("long"),
         dropped.alias("kept_dropped"),
     )

@@ -10,7 +10,7 @@ from hanok.plans.sql import TYPED_CTE, day_rule, float_rule, int_rule
 from hanok.schema import RAW_FIELDS
 from hanok.sinks.files import parquet_overwrite
 from hanok.sinks.storage import run_dir
-from hanok.sources.tables import deal_records
+from hanok.sources.tables import deal_records, distinct_records
 
 
 def raw_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,8 @@ def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_sale_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Building-and-day keys the dedup collapses, and whether the whole key vanishes."""
-    return quality.duplicate_sale_report(cleaning.cast_numeric_columns(deal_records(spark, data_dir)))
+    typed = cleaning.cast_numeric_columns(distinct_records(deal_records(spark, data_dir)))
+    return quality.duplicate_sale_report(typed)
 
 
 _CHECKS = {

@@ -31,9 +31,11 @@ def deal_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``row_id``: copies of a record landed twice are identical, so any one is kept.
+    """One row per ``row_id``.
 
-    The aggregation is partial on the map side, so duplicated rows collapse
-    before the shuffle.
+    Rows sharing a ``row_id`` are copies of one landed record, equal in every
+    field, so ``distinct()`` keeps exactly one.  It plans as a hash
+    aggregation with every column as key, partial on the map side, where
+    ``dropDuplicates(["row_id"])`` would need a sort-based ``first()`` per column.
     """
-    return records.dropDuplicates(["row_id"])
+    return records.distinct()
