@@ -22,11 +22,12 @@ DEDUP_KEYS = ("BLDG_NM", "CTRT_DAY")
 EXCLUDED_FLOOR = -1
 
 
-def typed_columns() -> dict[str, Column]:
+def typed_columns(include_day: bool = True) -> dict[str, Column]:
     """The typing rule for each field that gets a type."""
     cols: dict[str, Column] = {f: lenient_int(f) for f in INT_FIELDS}
     cols.update({f: lenient_float(f) for f in FLOAT_FIELDS})
-    cols["CTRT_DAY"] = parse_contract_date("CTRT_DAY")
+    if include_day:
+        cols["CTRT_DAY"] = parse_contract_date("CTRT_DAY")
     return cols
 
 
@@ -76,12 +77,17 @@ def clean_transactions(
 ) -> DataFrame:
     """Type, deduplicate, then filter raw feed records (the project's cleaning chain).
 
-    ``carry`` columns are kept as they are; a carried column that splits the
-    data (such as a requested year) belongs in ``keys`` too.
+    Only the contract day, part of the dedup key, is parsed before the
+    shuffle; the other fields are typed after the dedup, on the surviving
+    rows and in the post-shuffle stage.  Typing is per row, so the result is
+    the same as typing everything first.  ``carry`` columns are kept as they
+    are; a carried column that splits the data (such as a requested year)
+    belongs in ``keys`` too.
     """
-    typed = cast_numeric_columns(raw, order_key, carry)
-    kept = dedup_transactions(typed, keys, order_key)
-    return filter_named_buildings(filter_floor(kept, excluded_floor), drop_blank)
+    dated = raw.withColumn("CTRT_DAY", parse_contract_date("CTRT_DAY"))
+    kept = dedup_transactions(dated.select(*carry, order_key, *RAW_FIELDS), keys, order_key)
+    typed = kept.withColumns(typed_columns(include_day=False)).select(*carry, order_key, *RAW_FIELDS)
+    return filter_named_buildings(filter_floor(typed, excluded_floor), drop_blank)
 
 
 def build_year(c: str = "ARCH_YR") -> Column:
