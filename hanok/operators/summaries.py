@@ -79,3 +79,35 @@ def distinct_buildings_by_district(clean: DataFrame) -> DataFrame:
         F.sum("_deals").cast("long").alias("deals"),
         F.count("BLDG_NM").cast("long").alias("buildings"),
     )
+
+
+def price_per_area_by_district(clean: DataFrame) -> DataFrame:
+    """Mean price per square metre of building area per district.
+
+    Only records with a price and a positive building area count.  The mean
+    of per-record ratios is a hash aggregation, partial on the map side.
+    """
+    ok = F.col("THING_AMT").isNotNull() & F.col("ARCH_AREA").isNotNull() & (F.col("ARCH_AREA") > 0)
+    ratio = F.col("THING_AMT") / F.col("ARCH_AREA").cast("double")
+    return clean.where(ok).groupBy("CGG_NM").agg(
+        F.count(F.lit(1)).alias("deals"),
+        F.avg(ratio).alias("mean_price_per_m2"),
+        F.min(ratio).alias("min_price_per_m2"),
+        F.max(ratio).alias("max_price_per_m2"),
+    )
+
+
+def late_filing_report(clean: DataFrame, min_days: int = 365) -> DataFrame:
+    """Per district and filing year: records filed ``min_days`` or more after the contract day.
+
+    The filing date is taken as 1 January of the filing year, the earliest
+    day it can be, so a counted record was filed at least that late.
+    """
+    filed = F.make_date(F.col("RCPT_YR"), F.lit(1), F.lit(1))
+    lag = F.datediff(filed, F.col("CTRT_DAY"))
+    dated = clean.where(F.col("RCPT_YR").isNotNull() & F.col("CTRT_DAY").isNotNull())
+    return dated.groupBy("CGG_NM", "RCPT_YR").agg(
+        F.count(F.lit(1)).alias("deals"),
+        F.sum((lag >= F.lit(min_days)).cast("long")).alias("late"),
+        F.max(lag).alias("max_days_late"),
+    )

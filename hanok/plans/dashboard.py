@@ -91,12 +91,16 @@ def read_variant_fields(table: DataFrame) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the dashboard from the newest run: chart points, table rows, axis and page count.
+    """The dashboard refresh, writing into a fresh folder under the session's shared folder."""
+    return refresh_dashboard(spark, data_dir, run_dir(spark, "dashboard_refresh"))
+
+
+def refresh_dashboard(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Refresh the dashboard from the newest run under ``out``: chart, table, axis and page count.
 
     The newest run is found by one scalar aggregate; its id then filters
     the scan, where Parquet can skip row groups of other runs.
     """
-    out = run_dir(spark, "dashboard_refresh")
     scan = scanned(spark, data_dir)
     current = dashboard.current_run_id(scan)
     run = scan.where(F.col("run_id") == F.lit(current))

@@ -57,3 +57,27 @@ def building_search_summary(spark: SparkSession, data_dir: str, building: str =
 
 BUILDING_SEARCH_SUMMARY_SQL = f"""{CLEAN_WITH} {summary_select('BLDG_USG', True)}
 FROM clean WHERE contains(BLDG_NM, '{SEARCH_TERM}') GROUP BY BLDG_USG"""
+
+
+def price_per_area_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, lowest and highest price per square metre of building area per district."""
+    return summaries.price_per_area_by_district(cleaned(spark, data_dir))
+
+
+PRICE_PER_AREA_BY_DISTRICT_SQL = f"""{CLEAN_WITH}
+SELECT CGG_NM, count(*) AS deals, avg(THING_AMT / CAST(ARCH_AREA AS DOUBLE)) AS mean_price_per_m2,
+       min(THING_AMT / CAST(ARCH_AREA AS DOUBLE)) AS min_price_per_m2,
+       max(THING_AMT / CAST(ARCH_AREA AS DOUBLE)) AS max_price_per_m2
+FROM clean WHERE THING_AMT IS NOT NULL AND ARCH_AREA IS NOT NULL AND ARCH_AREA > 0 GROUP BY CGG_NM"""
+
+
+def late_filing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records filed a year or more after their contract day, per district and filing year."""
+    return summaries.late_filing_report(cleaned(spark, data_dir))
+
+
+LATE_FILING_REPORT_SQL = f"""{CLEAN_WITH}
+SELECT CGG_NM, RCPT_YR, count(*) AS deals,
+       count(*) FILTER (WHERE make_date(RCPT_YR, 1, 1) - CTRT_DAY >= 365) AS late,
+       CAST(max(make_date(RCPT_YR, 1, 1) - CTRT_DAY) AS INTEGER) AS max_days_late
+FROM clean WHERE RCPT_YR IS NOT NULL AND CTRT_DAY IS NOT NULL GROUP BY CGG_NM, RCPT_YR"""

@@ -22,6 +22,8 @@ CASES = [
     (summaries.price_by_district, summaries.PRICE_BY_DISTRICT_SQL),
     (summaries.distinct_buildings_by_district, summaries.DISTINCT_BUILDINGS_BY_DISTRICT_SQL),
     (summaries.building_search_summary, summaries.BUILDING_SEARCH_SUMMARY_SQL),
+    (summaries.price_per_area_by_district, summaries.PRICE_PER_AREA_BY_DISTRICT_SQL),
+    (summaries.late_filing_report, summaries.LATE_FILING_REPORT_SQL),
 ]
 
 
