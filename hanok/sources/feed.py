@@ -50,3 +50,17 @@ def envelope_rows(classified: DataFrame, keep: tuple[str, ...] = ("page_id", "sn
         (F.col("start_index") - 1 + F.col("pos")).cast("long").alias("row_id"),
         *[F.col(f"_rec.{f}").alias(f) for f in RAW_FIELDS],
     )
+
+
+def conform_raw_schema(df: DataFrame) -> DataFrame:
+    """Lay the 11 raw string fields over records by name.
+
+    Extra columns are dropped, missing ones become NULL strings and other
+    types are cast to text, so records from any source line up.
+    """
+    cols = set(df.columns)
+    keep = [c for c in ("row_id",) if c in cols]
+    return df.select(
+        *keep,
+        *[(F.col(f).cast("string") if f in cols else F.lit(None).cast("string")).alias(f) for f in RAW_FIELDS],
+    )
