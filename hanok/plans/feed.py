@@ -47,22 +47,22 @@ def feed_page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
-def apply_snapshots(rows: DataFrame, state_path: str, page_size: int = PAGE_SIZE) -> DataFrame:
+def apply_snapshots(rows: DataFrame, state_path: str) -> DataFrame:
     """Upsert fetched record rows into the current-state table at ``state_path``.
 
     Snapshots already listed in the applied log are skipped; the others are
     merged (newest fetch wins per ``row_id``) and then logged, so running the
-    job again changes nothing.  The state is partitioned by feed page, so a
-    snapshot rewrites only the pages it fetched.
+    job again changes nothing.  Apply whole snapshots: a snapshot is logged
+    as applied once any of its fetches were merged.  The state is
+    partitioned by ranges of feed positions, so a snapshot rewrites only
+    the ranges it fetched.
     """
     spark = rows.sparkSession
     log_path = f"{state_path}/_applied"
     applied = read_if_exists(spark, log_path)
     if applied is not None:
         rows = rows.join(applied.select("snapshot_id"), "snapshot_id", "left_anti")
-    rows = rows.withColumn("page", F.floor(F.col("row_id") / F.lit(page_size)))
-    state = rows.select("row_id", "snapshot_id", "fetched_at", "page_id", *RAW_FIELDS, "page")
-    upsert(state, f"{state_path}/records", ("row_id",), feed.latest_fetch_order(), "page")
+    upsert(feed.state_rows(rows), f"{state_path}/records", ("row_id",), feed.latest_fetch_order(), "part")
     new = rows.select("snapshot_id").distinct().withColumn("applied_at", F.current_timestamp())
     new.write.mode("append").parquet(log_path)
     return spark.read.parquet(f"{state_path}/records")

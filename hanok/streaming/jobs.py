@@ -19,6 +19,7 @@ from hanok.sources import feed as feed_source
 from hanok.sources import messages as message_source
 
 BATCH = "_batch"
+# Hash buckets of the (building, day) survivor table; an upsert rewrites the buckets a batch touches.
 KEY_BUCKETS = 64
 
 
@@ -79,9 +80,7 @@ def upsert_feed_state(stream: DataFrame, out: str, checkpoint: str, trigger: dic
 
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = feed_source.envelope_rows(feed_source.classify_pages(df), ("page_id", "snapshot_id", "fetched_at"))
-        rows = rows.withColumn("page", F.floor(F.col("row_id") / F.lit(1000)))
-        state = rows.select("row_id", "snapshot_id", "fetched_at", "page_id", *RAW_FIELDS, "page")
-        upsert(state, f"{out}/records", ("row_id",), feed.latest_fetch_order(), "page")
+        upsert(feed.state_rows(rows), f"{out}/records", ("row_id",), feed.latest_fetch_order(), "part")
 
     return _start(stream, batch, checkpoint, trigger, "upsert_feed_state")
 
