@@ -131,6 +131,6 @@ def search_transactions(
     return df.where(cond)
 
 
-def select_clean_columns(df: DataFrame) -> DataFrame:
+def select_transaction_columns(df: DataFrame) -> DataFrame:
     """Keep ``row_id`` and the 11 fields in their fixed order."""
     return df.select(*CLEAN_COLUMNS)

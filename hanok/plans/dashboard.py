@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from hanok.operators import dashboard, lookup
 from hanok.operators.reports import page_count as _page_count
 from hanok.plans.model import prediction_json
-from hanok.schema import PREDICTION_FIELDS
 from hanok.sinks.files import json_lines_overwrite, parquet_overwrite, table_overwrite
 from hanok.sinks.storage import run_dir
 from hanok.sources.predictions import json_records_scan as _scan
+from hanok.sources.predictions import variant_table_scan
 from hanok.sources.tables import read_table
 
 VARIANT_TABLE = "raw_real"
@@ -79,15 +79,7 @@ def variant_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("SRC").alias("loaded"), F.sum(F.col("SRC").isNull().cast("long")).alias("rejected")
     )
     parquet_overwrite(report, f"{out}/load_report")
-    return read_variant_fields(spark.table(VARIANT_TABLE))
-
-
-def read_variant_fields(table: DataFrame) -> DataFrame:
-    """Typed prediction fields out of the VARIANT column ``SRC``."""
-    types = {"RCPT_YR": "int", "THING_AMT": "int", "prediction": "double"}
-    return table.select(
-        *[F.try_variant_get("SRC", f"$.{f}", types.get(f, "string")).alias(f) for f in PREDICTION_FIELDS]
-    )
+    return variant_table_scan(spark, VARIANT_TABLE)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

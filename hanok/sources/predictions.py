@@ -20,3 +20,25 @@ def json_records_scan(records: DataFrame, column: str = "record") -> DataFrame:
     return records.select(*meta, parsed.alias("_r")).select(
         *meta, *[F.col(f"_r.{f}").alias(f) for f in PREDICTION_FIELDS]
     )
+
+
+def read_prediction_json(spark, path: str, multiline: bool = False) -> DataFrame:
+    """Read published predictions from JSON files: one array per file or JSON Lines.
+
+    The contract day stays text; every field is typed by the prediction
+    schema rather than inferred, so a file without some key still reads.
+    """
+    return spark.read.schema(PREDICTION_RECORD).option("multiLine", multiline).json(path)
+
+
+def variant_table_scan(spark, table: str = "raw_real", fields: dict[str, str] | None = None) -> DataFrame:
+    """Typed fields out of a one-column VARIANT table (column ``SRC``).
+
+    ``fields`` maps field names to Spark SQL types; the default is the six
+    prediction fields.  A value that does not fit its type reads as NULL.
+    """
+    if fields is None:
+        fields = {f.name: f.dataType.simpleString() for f in PREDICTION_RECORD.fields}
+    return spark.table(table).select(
+        *[F.try_variant_get("SRC", f"$.{name}", typ).alias(name) for name, typ in fields.items()]
+    )

@@ -39,3 +39,12 @@ def distinct_records(records: DataFrame) -> DataFrame:
     ``dropDuplicates(["row_id"])`` would need a sort-based ``first()`` per column.
     """
     return records.distinct()
+
+
+def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Load stored Parquet output (such as a cleaned table) with its own schema.
+
+    Partition columns are discovered from the folder layout, so a filter on
+    the filing year reads only that year's partition.
+    """
+    return spark.read.parquet(path)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hanok.operators import cleaning, feed, lookup, model, summaries
-from hanok.schema import CLEAN_COLUMNS, RAW_FIELDS
+from hanok.schema import CLEAN_COLUMNS
 from hanok.sinks.upsert import read_if_exists, upsert
 from hanok.sources import feed as feed_source
 from hanok.sources import messages as message_source

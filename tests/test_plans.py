@@ -5,7 +5,6 @@ import io
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from hanok.operators import cleaning, reports
 from hanok.plans import dashboard, feed, model, quality, records, summaries

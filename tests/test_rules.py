@@ -164,3 +164,26 @@ def test_moment_solution_matches_mllib(spark, sf_dir):
     for i, term in enumerate(("ARCH_AREA", "FLR", "ARCH_YR")):
         assert math.isclose(ours[term], fitted.coefficients[i], rel_tol=1e-6)
     assert math.isclose(ours["intercept"], fitted.intercept, rel_tol=1e-6)
+
+
+def test_prediction_json_files_round_trip(spark, odd_dir, tmp_path):
+    from hanok.plans import dashboard as jobs
+    from hanok.sources.predictions import read_prediction_json
+
+    lines = jobs.json_export(spark, odd_dir)
+    path = str(tmp_path / "lines")
+    lines.select("line").write.text(path)
+    back = read_prediction_json(spark, path)
+    want = jobs.json_records_scan(spark, odd_dir).select(*back.columns)
+    want = want.withColumn("prediction", F.when(~F.isnan("prediction"), F.col("prediction")))
+    assert sorted(map(repr, map(tuple, back.collect()))) == sorted(map(repr, map(tuple, want.collect())))
+
+
+def test_raw_schema_is_conformed_by_name(spark):
+    from hanok.sources.feed import conform_raw_schema
+
+    df = spark.createDataFrame([(1, 2016, "a", "extra")], "row_id long, RCPT_YR int, BLDG_NM string, OTHER string")
+    got = conform_raw_schema(df)
+    assert got.columns == ["row_id", *RAW_FIELDS]
+    row = got.first()
+    assert row["RCPT_YR"] == "2016" and row["BLDG_NM"] == "a" and row["FLR"] is None
