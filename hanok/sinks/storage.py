@@ -24,14 +24,17 @@ def shared_dir(spark: SparkSession) -> str:
     missing setting is an error, because a machine-local folder would not
     survive the loss of that machine.
     """
-    path = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if path:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(str(path))
         return str(path).rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that every executor can reach")
     path = tempfile.mkdtemp(prefix="hanok-")
     spark.conf.set(CHECKPOINT_KEY, path)
-    spark.sparkContext.setCheckpointDir(path)
+    sc.setCheckpointDir(path)
     return path
 
 
