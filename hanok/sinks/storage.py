@@ -33,9 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that every executor can reach")
     path = tempfile.mkdtemp(prefix="hanok-")
-    spark.conf.set(CHECKPOINT_KEY, path)
     sc.setCheckpointDir(path)
-    return path
+    return str(sc.getCheckpointDir()).rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
