@@ -111,3 +111,28 @@ def late_filing_report(clean: DataFrame, min_days: int = 365) -> DataFrame:
         F.sum((lag >= F.lit(min_days)).cast("long")).alias("late"),
         F.max(lag).alias("max_days_late"),
     )
+
+
+def price_trend_by_usage(clean: DataFrame) -> DataFrame:
+    """Mean price per building use and filing year, with the change from the use's previous year.
+
+    The yearly means come from a hash aggregation; the window that pairs each
+    year with the previous one spans one row per (use, year), so its size
+    follows the number of years, not of records.
+    """
+    from pyspark.sql import Window
+
+    yearly = clean.where(F.col("RCPT_YR").isNotNull()).groupBy("BLDG_USG", "RCPT_YR").agg(
+        F.count(F.lit(1)).alias("deals"), F.avg("THING_AMT").alias("mean_price")
+    )
+    w = Window.partitionBy("BLDG_USG").orderBy("RCPT_YR")
+    prev_year, prev_mean = F.lag("RCPT_YR").over(w), F.lag("mean_price").over(w)
+    return yearly.select(
+        "BLDG_USG",
+        "RCPT_YR",
+        "deals",
+        "mean_price",
+        prev_year.alias("previous_year"),
+        prev_mean.alias("previous_mean_price"),
+        F.when(prev_mean > 0, (F.col("mean_price") - prev_mean) / prev_mean * F.lit(100.0)).alias("change_pct"),
+    )

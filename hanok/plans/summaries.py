@@ -81,3 +81,18 @@ SELECT CGG_NM, RCPT_YR, count(*) AS deals,
        count(*) FILTER (WHERE make_date(RCPT_YR, 1, 1) - CTRT_DAY >= 365) AS late,
        CAST(max(make_date(RCPT_YR, 1, 1) - CTRT_DAY) AS INTEGER) AS max_days_late
 FROM clean WHERE RCPT_YR IS NOT NULL AND CTRT_DAY IS NOT NULL GROUP BY CGG_NM, RCPT_YR"""
+
+
+def price_trend_by_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly mean price per building use and its change from the previous filing year."""
+    return summaries.price_trend_by_usage(cleaned(spark, data_dir))
+
+
+PRICE_TREND_BY_USAGE_SQL = f"""{CLEAN_WITH},
+yearly AS (SELECT BLDG_USG, RCPT_YR, count(*) AS deals, avg(THING_AMT) AS mean_price
+           FROM clean WHERE RCPT_YR IS NOT NULL GROUP BY BLDG_USG, RCPT_YR),
+l AS (SELECT *, lag(RCPT_YR) OVER w AS previous_year, lag(mean_price) OVER w AS previous_mean_price
+      FROM yearly WINDOW w AS (PARTITION BY BLDG_USG ORDER BY RCPT_YR))
+SELECT *, CASE WHEN previous_mean_price > 0
+               THEN (mean_price - previous_mean_price) / previous_mean_price * 100.0 END AS change_pct
+FROM l"""

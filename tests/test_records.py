@@ -24,6 +24,7 @@ CASES = [
     (summaries.building_search_summary, summaries.BUILDING_SEARCH_SUMMARY_SQL),
     (summaries.price_per_area_by_district, summaries.PRICE_PER_AREA_BY_DISTRICT_SQL),
     (summaries.late_filing_report, summaries.LATE_FILING_REPORT_SQL),
+    (summaries.price_trend_by_usage, summaries.PRICE_TREND_BY_USAGE_SQL),
 ]
 
 
