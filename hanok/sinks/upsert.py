@@ -52,11 +52,15 @@ def upsert(
         both = stored.join(touched, partition_col, "left_semi").unionByName(incoming)
     w = Window.partitionBy(*key).orderBy(*order)
     winners = both.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-    merged = checkpoint(winners)
+    # The merge reads the partitions it replaces, so its rows are checkpointed
+    # first; a first write reads nothing stored and needs no checkpoint.
+    merged = checkpoint(winners) if stored is not None else winners
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
+    if stored is None:
+        return spark.read.schema(winners.schema).parquet(path)
     return merged
