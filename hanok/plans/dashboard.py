@@ -59,7 +59,8 @@ def prediction_residual_by_usage(spark: SparkSession, data_dir: str) -> DataFram
 def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export prediction records as JSON Lines with every key present and explicit nulls."""
     out = run_dir(spark, "json_export")
-    lines = scanned(spark, data_dir).select("record_id", prediction_json(scanned(spark, data_dir)).alias("line"))
+    scan = scanned(spark, data_dir)
+    lines = scan.select("record_id", prediction_json(scan).alias("line"))
     parquet_overwrite(lines, f"{out}/lines")
     stored = spark.read.parquet(f"{out}/lines")
     json_lines_overwrite(stored, f"{out}/predictions_json")

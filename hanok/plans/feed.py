@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hanok.operators import cleaning, feed, messages, summaries
 from hanok.plans.sql import TYPED_CTE, summary_select, typed_select
-from hanok.schema import CLEAN_COLUMNS, RAW_FIELDS
+from hanok.schema import CLEAN_COLUMNS, CLEAN_RECORD, RAW_FIELDS
 from hanok.sinks.files import parquet_overwrite, read_clean_table, store_clean_table
 from hanok.sinks.messages import publish
 from hanok.sinks.storage import run_dir
@@ -146,10 +147,7 @@ def write_tagged(df: DataFrame, path: str, only_present_years: bool) -> None:
     parquet_overwrite(df.select("source", *CLEAN_COLUMNS), path, ("RCPT_YR",), only_present_years)
 
 
-def _tagged_schema(spark: SparkSession):
-    from hanok.schema import CLEAN_RECORD
-    from pyspark.sql import types as T
-
+def _tagged_schema(spark: SparkSession) -> T.StructType:
     return T.StructType([T.StructField("source", T.StringType(), True), *CLEAN_RECORD.fields])
 
 
