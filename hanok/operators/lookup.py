@@ -42,14 +42,25 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def run_intervals(scan: DataFrame) -> DataFrame:
+def run_contents(scan: DataFrame) -> DataFrame:
+    """Records per (run, publication time, filing year as text, building name).
+
+    Every lookup table below derives from this one aggregation, so the
+    prediction records are read once and its shuffle is reused.
+    """
+    return scan.groupBy(
+        "run_id", "published_at", F.col("RCPT_YR").cast("string").alias("year"), "BLDG_NM"
+    ).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def run_intervals(contents: DataFrame) -> DataFrame:
     """When each run was current: [start, end) between consecutive publications.
 
     Runs published at the same instant resolve to the greatest run id.  The
     window spans one row per publication, a table that grows with the number
     of model runs, not with the records.
     """
-    published = scan.groupBy("run_id").agg(F.max("published_at").alias("start"))
+    published = contents.groupBy("run_id").agg(F.max("published_at").alias("start"))
     per_instant = published.groupBy("start").agg(F.max("run_id").alias("run_id"))
     w = Window.orderBy("start")
     return per_instant.withColumn("end", F.lead("start").over(w))
@@ -81,7 +92,7 @@ def assign_runs(parsed: DataFrame, intervals: DataFrame, last_day) -> DataFrame:
     )
 
 
-def count_matches(with_runs: DataFrame, scan: DataFrame) -> DataFrame:
+def count_matches(with_runs: DataFrame, contents: DataFrame) -> DataFrame:
     """Add ``matches``: records of the request's run matching its year or containing its term.
 
     Year listings join counts per (run, filing year).  Searches join on
@@ -90,14 +101,12 @@ def count_matches(with_runs: DataFrame, scan: DataFrame) -> DataFrame:
     joined with the terms, so the work follows the names and term lengths,
     not names times requests.
     """
-    by_year = scan.groupBy("run_id", F.col("RCPT_YR").cast("string").alias("year")).agg(
-        F.count(F.lit(1)).alias("_year_hits")
-    )
+    by_year = contents.groupBy("run_id", "year").agg(F.sum("_n").alias("_year_hits"))
     searches = with_runs.where((F.col("kind") == "search") & F.col("run_id").isNotNull())
     terms = searches.select("run_id", "term").distinct()
     lengths = terms.select("run_id", F.length("term").alias("_len")).distinct()
-    names = scan.where(F.col("BLDG_NM").isNotNull()).groupBy("run_id", "BLDG_NM").agg(
-        F.count(F.lit(1)).alias("_n")
+    names = contents.where(F.col("BLDG_NM").isNotNull()).groupBy("run_id", "BLDG_NM").agg(
+        F.sum("_n").alias("_n")
     )
     cuts = (
         names.join(lengths, "run_id")
@@ -141,5 +150,6 @@ def answer_requests(requests: DataFrame, scan: DataFrame, last_day=None) -> Data
     parsed = parse_requests(requests)
     if last_day is None:
         last_day = parsed.agg(F.max(F.to_date("received_at"))).first()[0]
-    with_runs = assign_runs(parsed, run_intervals(scan), last_day)
-    return count_matches(with_runs, scan)
+    contents = run_contents(scan)
+    with_runs = assign_runs(parsed, run_intervals(contents), last_day)
+    return count_matches(with_runs, contents)
