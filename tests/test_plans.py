@@ -76,3 +76,8 @@ def test_year_filter_prunes_partitions(spark, sf_dir, tmp_path):
 def test_fold_models_are_broadcast(spark, sf_dir):
     text = plan(model.price_model_cross_validation(spark, sf_dir))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_building_search_reaches_the_scan(spark, sf_dir):
+    text = plan(records.search_transactions(spark, sf_dir))
+    assert "StringContains(BLDG_NM," in text
