@@ -16,11 +16,15 @@ replaces what it writes.  The session comes from ``spark-submit`` settings.
 from __future__ import annotations
 
 import argparse
+import sys
 
 from pyspark.sql import SparkSession
 
 from hanok.plans import dashboard, feed, model
 from hanok.sinks.files import parquet_overwrite
+from hanok.sources.predictions import json_records_scan
+from hanok.streaming import jobs as stream_jobs
+from hanok.streaming.sources import read_stream
 
 
 def _answer_requests(spark, data_dir, out):
@@ -37,17 +41,61 @@ JOBS = {
 }
 
 
+STREAMS = {
+    "consume-messages": stream_jobs.consume_messages,
+    "ingest-pages": stream_jobs.ingest_feed_pages,
+    "feed-upsert": stream_jobs.upsert_feed_state,
+    "clean-records": stream_jobs.clean_records,
+    "usage-summary": stream_jobs.usage_summary,
+    "price-refresh": stream_jobs.price_refresh,
+    "model-refresh": stream_jobs.model_refresh,
+}
+
+
+def _session(name: str, master: str | None) -> SparkSession:
+    builder = SparkSession.builder.appName(f"hanok {name}")
+    if master:
+        builder = builder.master(master)
+    return builder.getOrCreate()
+
+
+def _run_stream(argv: list[str]) -> None:
+    parser = argparse.ArgumentParser(prog="hanok stream")
+    parser.add_argument("job", choices=sorted([*STREAMS, "answer-lookups"]))
+    parser.add_argument("--source", required=True, help="landed Parquet folder or file to follow")
+    parser.add_argument("--out", required=True)
+    parser.add_argument("--checkpoint", required=True)
+    parser.add_argument("--every", default="1 second", help="processing-time trigger interval")
+    parser.add_argument("--once", action="store_true", help="consume what is there, then stop")
+    parser.add_argument("--predictions", help="prediction_records table, for answer-lookups")
+    parser.add_argument("--master")
+    args = parser.parse_args(argv)
+    spark = _session(f"stream {args.job}", args.master)
+    trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
+    stream = read_stream(spark, args.source)
+    out = args.out.rstrip("/")
+    if args.job == "answer-lookups":
+        if not args.predictions:
+            parser.error("answer-lookups needs --predictions")
+        predictions = json_records_scan(spark.read.parquet(args.predictions))
+        query = stream_jobs.answer_lookups(stream, predictions, out, args.checkpoint, trigger)
+    else:
+        query = STREAMS[args.job](stream, out, args.checkpoint, trigger)
+    query.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> None:
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if argv[:1] == ["stream"]:
+        _run_stream(argv[1:])
+        return
     parser = argparse.ArgumentParser(prog="hanok", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--data", required=True, help="folder of landed Parquet tables")
     parser.add_argument("--out", required=True, help="folder the job writes")
     parser.add_argument("--master", help="Spark master, when not launched by spark-submit")
     args = parser.parse_args(argv)
-    builder = SparkSession.builder.appName(f"hanok {args.job}")
-    if args.master:
-        builder = builder.master(args.master)
-    spark = builder.getOrCreate()
+    spark = _session(args.job, args.master)
     result = JOBS[args.job](spark, args.data, args.out.rstrip("/"))
     print(f"{args.job}: {result.count()} result rows under {args.out}")
 
