@@ -86,17 +86,17 @@ def upsert_feed_state(stream: DataFrame, out: str, checkpoint: str, trigger: dic
     return _start(stream, batch, checkpoint, trigger, "upsert_feed_state")
 
 
-def _key_bucket() -> F.Column:
-    return F.pmod(F.xxhash64("BLDG_NM", "CTRT_DAY"), F.lit(KEY_BUCKETS)).cast("int").alias("bucket")
+def _key_bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("BLDG_NM", "CTRT_DAY"), F.lit(buckets)).cast("int").alias("bucket")
 
 
-def _merge_survivors(df: DataFrame, out: str) -> DataFrame:
+def _merge_survivors(df: DataFrame, out: str, buckets: int = KEY_BUCKETS) -> DataFrame:
     """Upsert a batch's typed records into the survivor table keyed by (building, day).
 
     The lowest ``row_id`` of a key wins, so a survivor can be replaced by an
     earlier record that arrives later.  Returns the touched buckets' survivors.
     """
-    typed = cleaning.cast_numeric_columns(df).withColumn("bucket", _key_bucket())
+    typed = cleaning.cast_numeric_columns(df).withColumn("bucket", _key_bucket(buckets))
     return upsert(typed, f"{out}/survivors", cleaning.DEDUP_KEYS, [F.col("row_id").asc()], "bucket")
 
 
@@ -104,16 +104,20 @@ def _clean_of(survivors: DataFrame) -> DataFrame:
     return cleaning.filter_named_buildings(cleaning.filter_floor(survivors))
 
 
-def clean_records(stream: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+def clean_records(
+    stream: DataFrame, out: str, checkpoint: str, trigger: dict, buckets: int = KEY_BUCKETS
+) -> StreamingQuery:
     """Keep ``out/clean`` equal to the batch cleaning of every record landed so far.
 
-    Survivors per (building, day) live in ``out/survivors``; after each batch
-    the touched buckets of the cleaned table are rewritten from them, which
-    replaces or removes rows stored earlier for the same key.
+    Survivors per (building, day) live in ``out/survivors``, hashed into
+    ``buckets`` partitions (fixed for the life of the table; more buckets
+    mean less rewritten per small batch); after each batch the touched
+    buckets of the cleaned table are rewritten from them, which replaces or
+    removes rows stored earlier for the same key.
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        merged = _merge_survivors(df, out)
+        merged = _merge_survivors(df, out, buckets)
         (
             _clean_of(merged)
             .write.mode("overwrite")
@@ -125,7 +129,9 @@ def clean_records(stream: DataFrame, out: str, checkpoint: str, trigger: dict) -
     return _start(stream, batch, checkpoint, trigger, "clean_records")
 
 
-def usage_summary(stream: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+def usage_summary(
+    stream: DataFrame, out: str, checkpoint: str, trigger: dict, buckets: int = KEY_BUCKETS
+) -> StreamingQuery:
     """Emit the price summary per building use after every micro-batch (``out/summary``).
 
     Per key bucket, partial sums (deals, priced deals, sum, min, max) are kept
@@ -134,7 +140,7 @@ def usage_summary(stream: DataFrame, out: str, checkpoint: str, trigger: dict) -
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        merged = _merge_survivors(df, out)
+        merged = _merge_survivors(df, out, buckets)
         partials = _clean_of(merged).groupBy("bucket", "BLDG_USG").agg(
             F.count(F.lit(1)).alias("deals"),
             F.count("THING_AMT").alias("priced"),
