@@ -49,8 +49,16 @@ def dedup_transactions(
     ``row_number() == 1`` lets Spark place a partial group limit before the
     shuffle, so every map task sends at most one row per key: a key holding
     a large share of the rows does not overload the task that owns it.
+    The window's partition key starts with a 64-bit hash of the key, a
+    function of it that changes no group but gives the sorts a prefix that
+    tells rows apart, where long names often share their first bytes.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(order_by).asc())
+    return first_per_key(df, keys, [F.col(order_by).asc()])
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each key under ``order`` (``row_number() == 1``), NULL keys matching."""
+    w = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 

@@ -14,10 +14,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hanok.operators.cleaning import first_per_key
 from hanok.sinks.storage import checkpoint
 
 
@@ -50,8 +51,7 @@ def upsert(
     if stored is not None:
         touched = incoming.select(partition_col).distinct()
         both = stored.join(touched, partition_col, "left_semi").unionByName(incoming)
-    w = Window.partitionBy(*key).orderBy(*order)
-    winners = both.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    winners = first_per_key(both, key, order)
     # The merge reads the partitions it replaces, so its rows are checkpointed
     # first; a first write reads nothing stored and needs no checkpoint.
     merged = checkpoint(winners) if stored is not None else winners

@@ -45,7 +45,7 @@ def test_no_python_in_the_plan(spark, sf_dir, job):
 def test_dedup_limits_groups_before_the_shuffle(spark, sf_dir):
     text = plan(records.dedup_transactions(spark, sf_dir))
     partial = re.findall(r"\((\d+)\) WindowGroupLimit\nInput[^\n]*\nArguments: [^\n]*Partial", text)
-    exchange = re.findall(r"\((\d+)\) Exchange\nInput[^\n]*\nArguments: hashpartitioning\(BLDG_NM", text)
+    exchange = re.findall(r"\((\d+)\) Exchange\nInput[^\n]*\nArguments: hashpartitioning\([^\n]*BLDG_NM", text)
     assert partial and exchange
     # Formatted plans number operators from the scan upward.
     assert int(partial[0]) < int(exchange[0])
