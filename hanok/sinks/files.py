@@ -22,8 +22,14 @@ def parquet_overwrite(
     """Write ``df`` as Parquet at ``path``, replacing earlier output.
 
     With ``only_present_partitions`` only the partitions that occur in ``df``
-    are replaced; the others keep their files.
+    are replaced; the others keep their files.  A partitioned write is first
+    rebalanced on the partition columns, so adaptive execution packs each
+    partition value into few files of the advisory size and splits a large
+    one over several tasks, instead of every task writing a small file for
+    every value it holds.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -2,9 +2,9 @@
 
 Spark's built-in file sources have no MERGE, so an upsert is written as a
 DataFrame job: read the stored partitions that the new rows touch, keep the
-winning row per key among stored and new rows, cut the lineage with a
-reliable checkpoint, and replace only those partitions (dynamic partition
-overwrite).  Untouched partitions keep their files, so the cost of an upsert
+winning row per key among stored and new rows, rebalance them on the
+partition column (few files per partition), cut the lineage with a reliable
+checkpoint, and replace only those partitions (dynamic partition overwrite).  Untouched partitions keep their files, so the cost of an upsert
 follows the size of the batch, not of the table.  Applying the same rows
 twice leaves the same table.
 """
@@ -51,7 +51,7 @@ def upsert(
     if stored is not None:
         touched = incoming.select(partition_col).distinct()
         both = stored.join(touched, partition_col, "left_semi").unionByName(incoming)
-    winners = first_per_key(both, key, order)
+    winners = first_per_key(both, key, order).hint("rebalance", partition_col)
     # The merge reads the partitions it replaces, so its rows are checkpointed
     # first; a first write reads nothing stored and needs no checkpoint.
     merged = checkpoint(winners) if stored is not None else winners

@@ -28,6 +28,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``_batch=<id>``, replacing that batch's earlier attempt."""
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        .hint("rebalance")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH)
@@ -120,6 +121,7 @@ def clean_records(
         merged = _merge_survivors(df, out, buckets)
         (
             _clean_of(merged)
+            .hint("rebalance", "bucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
@@ -162,6 +164,7 @@ def usage_summary(
         )
         (
             partials.unionByName(placeholder)
+            .hint("rebalance", "bucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
@@ -193,6 +196,7 @@ def _land_snapshot_rows(df: DataFrame, out: str, batch_id: int) -> DataFrame:
     rows = feed_source.envelope_rows(feed_source.classify_pages(df), ("page_id", "snapshot_id", "fetched_at"))
     (
         rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        .hint("rebalance", "snapshot_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_id", BATCH)
@@ -211,7 +215,7 @@ def _snapshot_clean(spark: SparkSession, out: str, touched: DataFrame) -> DataFr
 
 
 def _replace_snapshots(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_id").parquet(path)
+    df.hint("rebalance", "snapshot_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_id").parquet(path)
 
 
 def price_refresh(stream: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
