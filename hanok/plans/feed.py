@@ -140,15 +140,15 @@ def clean_table_year_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     current = current_records(spark, data_dir, f"{out}/state")
     batch = cleaning.clean_transactions(current).withColumn("source", F.lit("feed"))
     write_tagged(batch, path, only_present_years=True)
-    return spark.read.schema(_tagged_schema(spark)).parquet(path).select("source", *CLEAN_COLUMNS)
+    return spark.read.schema(TAGGED_CLEAN).parquet(path).select("source", *CLEAN_COLUMNS)
 
 
 def write_tagged(df: DataFrame, path: str, only_present_years: bool) -> None:
     parquet_overwrite(df.select("source", *CLEAN_COLUMNS), path, ("RCPT_YR",), only_present_years)
 
 
-def _tagged_schema(spark: SparkSession) -> T.StructType:
-    return T.StructType([T.StructField("source", T.StringType(), True), *CLEAN_RECORD.fields])
+# A cleaned record tagged with where it came from ('stored' or 'feed').
+TAGGED_CLEAN = T.StructType([T.StructField("source", T.StringType(), True), *CLEAN_RECORD.fields])
 
 
 def xml_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,9 +168,11 @@ def xml_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 def xml_year_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the XML feed per requested year and store it by year, replacing only the years read."""
     out = run_dir(spark, "xml_year_ingest")
-    parquet_overwrite(xml_cleaned(spark, data_dir), f"{out}/clean_by_year", ("year",), True)
-    stored = spark.read.parquet(f"{out}/clean_by_year")
-    return stored.select(F.col("year").cast("string"), "position", *CLEAN_COLUMNS[1:])
+    cleaned_years = xml_cleaned(spark, data_dir)
+    parquet_overwrite(cleaned_years, f"{out}/clean_by_year", ("year",), True)
+    # The written schema keeps the year as text when it is read back from the folder names.
+    stored = spark.read.schema(cleaned_years.schema).parquet(f"{out}/clean_by_year")
+    return stored.select("year", "position", *CLEAN_COLUMNS[1:])
 
 
 def xml_price_by_usage_year(spark: SparkSession, data_dir: str) -> DataFrame:
