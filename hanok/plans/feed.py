@@ -196,7 +196,7 @@ def message_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _FIELDS_FROM_E = ", ".join(f"json_extract_string(e, '$.{f}') AS {f}" for f in RAW_FIELDS)
 
-_ROWS_WITH = f"""WITH pg AS (
+FETCHED_ROWS_WITH = f"""WITH pg AS (
   SELECT *, http_status = 200 AND body IS NOT NULL AND json_valid(body) AS parses FROM feed_pages),
 pv AS (
   SELECT *, parses AND json_type(CASE WHEN parses THEN body ELSE '{{}}' END, '$.tbLnOpendataRtmsV.row') = 'ARRAY' AS valid
@@ -214,9 +214,9 @@ rows AS (
 
 _FIELD_LIST = ", ".join(RAW_FIELDS)
 
-JSON_ENVELOPE_ROWS_SQL = f"{_ROWS_WITH} SELECT page_id, snapshot_id, pos, row_id, {_FIELD_LIST} FROM rows"
+JSON_ENVELOPE_ROWS_SQL = f"{FETCHED_ROWS_WITH} SELECT page_id, snapshot_id, pos, row_id, {_FIELD_LIST} FROM rows"
 
-FEED_PAGE_VALIDATION_SQL = f"""{_ROWS_WITH},
+FEED_PAGE_VALIDATION_SQL = f"""{FETCHED_ROWS_WITH},
 cnt AS (SELECT page_id, count(*) AS n FROM rows GROUP BY page_id),
 f AS (SELECT pv.*, coalesce(cnt.n, 0) AS n FROM pv LEFT JOIN cnt USING (page_id)),
 g AS (
@@ -229,13 +229,13 @@ SELECT snapshot_id, start_index, fetches, failed, ok, CAST(records AS INTEGER) A
        records < end_index - start_index + 1 AS short
 FROM g"""
 
-_MERGE_WITH = f"""{_ROWS_WITH},
+_MERGE_WITH = f"""{FETCHED_ROWS_WITH},
 merged AS (SELECT * FROM rows QUALIFY row_number() OVER (
   PARTITION BY row_id ORDER BY snapshot_id DESC, fetched_at DESC, page_id DESC) = 1)"""
 
 FEED_SNAPSHOT_MERGE_SQL = f"{_MERGE_WITH} SELECT row_id, snapshot_id, page_id, {_FIELD_LIST} FROM merged"
 
-SNAPSHOT_CHANGE_REPORT_SQL = f"""{_ROWS_WITH},
+SNAPSHOT_CHANGE_REPORT_SQL = f"""{FETCHED_ROWS_WITH},
 s AS (SELECT * FROM rows QUALIFY row_number() OVER (
   PARTITION BY snapshot_id, row_id ORDER BY fetched_at DESC, page_id DESC) = 1),
 l AS (SELECT *, lag(snapshot_id) OVER w AS previous_snapshot_id,

@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from hanok.operators import cleaning
-from hanok.plans import feed
+from hanok.plans import feed, streams
 from hanok.sinks.files import parquet_overwrite, read_clean_table, store_clean_table
 from hanok.sources.tables import deal_records
 from hanok.streaming import jobs
@@ -67,10 +67,5 @@ def test_price_refresh_with_snapshots_split_across_restarts(spark, odd_dir):
     got = spark.read.parquet(f"{base}/out/summary").select(
         F.col("snapshot_id").cast("long"), "BLDG_USG", "min_price", "max_price", "avg_price"
     )
-    sql = f"""{feed._ROWS_WITH},
-    s AS (SELECT * FROM rows QUALIFY row_number() OVER (PARTITION BY snapshot_id, row_id ORDER BY fetched_at DESC, page_id DESC) = 1),
-    t AS ({feed.typed_select('s', 'snapshot_id, row_id')}),
-    d AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY snapshot_id, BLDG_NM, CTRT_DAY ORDER BY row_id) = 1),
-    c AS (SELECT * FROM d WHERE FLR IS NOT NULL AND FLR <> -1 AND BLDG_NM IS NOT NULL)
-    {feed.summary_select('snapshot_id, BLDG_USG')} FROM c GROUP BY snapshot_id, BLDG_USG"""
+    sql = streams.STREAM_PRICE_REFRESH_SQL
     assert_same(got, duck_for(odd_dir), sql)
