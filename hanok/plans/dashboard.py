@@ -198,3 +198,8 @@ SELECT request_id, kind, CASE WHEN kind <> 'rejected' THEN run_id END AS run_id,
        WHEN kind = 'year' THEN (SELECT count(*) FROM scan s WHERE s.run_id = r.run_id AND CAST(s.RCPT_YR AS VARCHAR) = r.year)
        ELSE (SELECT count(*) FROM scan s WHERE s.run_id = r.run_id AND contains(s.BLDG_NM, r.term)) END AS matches
 FROM r"""
+
+VARIANT_TABLE_LOAD_SQL = rf"""{_SCAN_WITH}
+SELECT s.RCPT_YR, s.BLDG_NM, s.CTRT_DAY, s.THING_AMT, s.prediction, s.BLDG_USG
+FROM scan s JOIN prediction_records p USING (record_id)
+WHERE json_valid(p.record) AND NOT regexp_matches(p.record, '(:\s*)NaN(\s*[,}}\]])')"""

@@ -17,6 +17,7 @@ CASES = [
     (dashboard.prediction_residual_by_usage, dashboard.PREDICTION_RESIDUAL_BY_USAGE_SQL),
     (dashboard.dashboard_refresh, dashboard.DASHBOARD_REFRESH_SQL),
     (dashboard.lookup_request_answer, dashboard.LOOKUP_REQUEST_ANSWER_SQL),
+    (dashboard.variant_table_load, dashboard.VARIANT_TABLE_LOAD_SQL),
 ]
 
 
