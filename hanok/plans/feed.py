@@ -199,7 +199,7 @@ _FIELDS_FROM_E = ", ".join(f"json_extract_string(e, '$.{f}') AS {f}" for f in RA
 FETCHED_ROWS_WITH = f"""WITH pg AS (
   SELECT *, http_status = 200 AND body IS NOT NULL AND json_valid(body) AS parses FROM feed_pages),
 pv AS (
-  SELECT *, parses AND json_type(CASE WHEN parses THEN body ELSE '{{}}' END, '$.tbLnOpendataRtmsV.row') = 'ARRAY' AS valid
+  SELECT *, parses AND coalesce(json_type(CASE WHEN parses THEN body ELSE '{{}}' END, '$.tbLnOpendataRtmsV.row') = 'ARRAY', false) AS valid
   FROM pg),
 arr AS (
   SELECT page_id, snapshot_id, fetched_at, start_index,
@@ -299,7 +299,7 @@ XML_PRICE_BY_USAGE_YEAR_SQL = f"{_XML_CLEAN_WITH} {summary_select('year, BLDG_US
 def _topic_rows_with(source: str) -> str:
     return f"""WITH m AS (SELECT partition, "offset", timestamp, try(decode(value)) AS txt FROM {source}),
 mv AS (SELECT *, txt IS NOT NULL AND json_valid(txt) AS parses FROM m),
-mk AS (SELECT *, parses AND json_type(CASE WHEN parses THEN txt ELSE '{{}}' END, '$.tbLnOpendataRtmsV.row') = 'ARRAY' AS valid
+mk AS (SELECT *, parses AND coalesce(json_type(CASE WHEN parses THEN txt ELSE '{{}}' END, '$.tbLnOpendataRtmsV.row') = 'ARRAY', false) AS valid
        FROM mv),
 arr AS (SELECT partition, "offset", timestamp,
           CAST(json_extract(CASE WHEN valid THEN txt ELSE '{{"tbLnOpendataRtmsV":{{"row":[]}}}}' END,

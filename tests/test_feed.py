@@ -26,3 +26,31 @@ def test_matches_sql(spark, sf_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), duck_for(odd_dir), sql)
+
+
+def test_page_checks_on_made_up_fetches(spark):
+    import datetime as dt
+
+    from hanok.operators import feed as feed_ops
+    from hanok.sources import feed as feed_source
+
+    # Made-up fetches of one page: an error envelope, a bad gateway, a cut-off body, then a good one.
+    ok = '{"tbLnOpendataRtmsV":{"row":[{"RCPT_YR":2016,"BLDG_NM":"A"},{"BLDG_NM":null}]}}'
+    t = dt.datetime(2025, 1, 1)
+    rows = [
+        (1, 0, t, 1, 3, 200, '{"RESULT":{"CODE":"R-337","MESSAGE":"quota"}}'),
+        (2, 0, t + dt.timedelta(minutes=1), 1, 3, 502, "<html>502</html>"),
+        (3, 0, t + dt.timedelta(minutes=2), 1, 3, 200, ok[:40]),
+        (4, 0, t + dt.timedelta(minutes=3), 1, 3, 200, ok),
+        (5, 1, t, 4, 6, 503, None),
+    ]
+    pages = spark.createDataFrame(
+        rows, "page_id long, snapshot_id long, fetched_at timestamp, start_index long, end_index long, http_status int, body string"
+    )
+    classified = feed_source.classify_pages(pages)
+    got = {(r["snapshot_id"], r["start_index"]): tuple(r)[2:] for r in feed_ops.feed_page_validation(classified).collect()}
+    assert got == {(0, 1): (4, 3, True, 2, True), (1, 4): (1, 1, False, None, None)}
+    reasons = {r["page_id"]: r["reason"] for r in feed_source.quarantine(classified).collect()}
+    assert reasons == {1: "no record array", 2: "status 502", 3: "not JSON", 5: "status 503"}
+    recs = feed_source.envelope_rows(classified).orderBy("pos").collect()
+    assert [(r["row_id"], r["RCPT_YR"], r["BLDG_NM"]) for r in recs] == [(0, "2016", "A"), (1, None, None)]
