@@ -187,3 +187,10 @@ def test_raw_schema_is_conformed_by_name(spark):
     assert got.columns == ["row_id", *RAW_FIELDS]
     row = got.first()
     assert row["RCPT_YR"] == "2016" and row["BLDG_NM"] == "a" and row["FLR"] is None
+
+
+def test_no_training_rows_is_an_error(spark):
+    clean = cleaning.clean_transactions(_raw(spark, EDGE_ROWS)).where(F.lit(False))
+    with pytest.raises(Exception) as err:
+        model.fit_price_model(model.assemble_features(clean)).collect()
+    assert "no training rows" in str(err.value)
