@@ -6,6 +6,7 @@ from hanok.functions.columns import (
     lenient_float,
     lenient_int,
     parse_contract_date,
+    prediction_json,
     price_band,
     round_prediction,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "lenient_float",
     "lenient_int",
     "parse_contract_date",
+    "prediction_json",
     "price_band",
     "round_prediction",
 ]

@@ -8,7 +8,7 @@ becomes NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Integer rule: an optional sign, digits, and optionally a dot with digits.  The
@@ -69,3 +69,23 @@ def price_band(predicted: str | Column, actual: str | Column) -> tuple[Column, C
     """
     p, a = _col(predicted), _col(actual).cast("long")
     return F.least(p, a), F.greatest(p, a)
+
+
+def prediction_json(df: DataFrame) -> Column:
+    """One published prediction as a JSON object with every key present.
+
+    The contract day is 'YYYY-MM-DD' text, a NaN prediction is written as
+    null and NULLs are written out, never omitted.
+    """
+    day = F.col("CTRT_DAY")
+    if dict(df.dtypes)["CTRT_DAY"] == "date":
+        day = format_contract_date(day)
+    obj = F.struct(
+        F.col("RCPT_YR"),
+        F.col("BLDG_NM"),
+        day.alias("CTRT_DAY"),
+        F.col("THING_AMT"),
+        F.when(~F.isnan("prediction"), F.col("prediction")).alias("prediction"),
+        F.col("BLDG_USG"),
+    )
+    return F.to_json(obj, {"ignoreNullFields": "false"})

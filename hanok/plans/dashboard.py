@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hanok.functions import prediction_json
 from hanok.operators import dashboard, lookup
 from hanok.operators.reports import page_count as _page_count
-from hanok.plans.model import prediction_json
-from hanok.sinks.files import json_lines_overwrite, parquet_overwrite, table_overwrite
+from hanok.sinks.files import json_lines_overwrite, parquet_overwrite, variant_table_from_text
 from hanok.sinks.storage import run_dir
 from hanok.sources.predictions import json_records_scan as _scan
 from hanok.sources.predictions import variant_table_scan
@@ -74,11 +74,8 @@ def variant_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     are stored next to the table.  Only ``raw_real`` is replaced.
     """
     out = run_dir(spark, "variant_table_load")
-    src = read_table(spark, data_dir, "prediction_records").select(F.try_parse_json("record").alias("SRC"))
-    table_overwrite(src.where(F.col("SRC").isNotNull()), VARIANT_TABLE, f"{out}/{VARIANT_TABLE}")
-    report = src.agg(
-        F.count("SRC").alias("loaded"), F.sum(F.col("SRC").isNull().cast("long")).alias("rejected")
-    )
+    records = read_table(spark, data_dir, "prediction_records")
+    report = variant_table_from_text(records, "record", VARIANT_TABLE, f"{out}/{VARIANT_TABLE}")
     parquet_overwrite(report, f"{out}/load_report")
     return variant_table_scan(spark, VARIANT_TABLE)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hanok.functions import prediction_json
 from hanok.schema import CLEAN_COLUMNS, CLEAN_RECORD
 
 
@@ -63,3 +64,28 @@ def table_overwrite(df: DataFrame, table: str, path: str | None = None) -> None:
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(table)
+
+
+def json_export(df: DataFrame, path: str) -> None:
+    """Write predictions as UTF-8 JSON Lines: every key present, null for NULL, ISO dates."""
+    json_lines_overwrite(df.select(prediction_json(df).alias("line")), path)
+
+
+def variant_table_from_text(
+    df: DataFrame, column: str, table: str, location: str | None = None
+) -> DataFrame:
+    """Replace ``table`` with one VARIANT column ``SRC`` holding each standard-JSON text of ``column``.
+
+    Text that is not standard JSON (such as a bare NaN) is not loaded.
+    Returns a one-row count of loaded and rejected texts.
+    """
+    parsed = df.select(F.try_parse_json(F.col(column)).alias("SRC"))
+    table_overwrite(parsed.where(F.col("SRC").isNotNull()), table, location)
+    return parsed.agg(
+        F.count("SRC").alias("loaded"), F.sum(F.col("SRC").isNull().cast("long")).alias("rejected")
+    )
+
+
+def load_variant_table(spark: SparkSession, path: str, table: str, location: str | None = None) -> DataFrame:
+    """Load JSON Lines files at ``path`` into the one-column VARIANT table ``table``, replacing it."""
+    return variant_table_from_text(spark.read.text(path), "value", table, location)

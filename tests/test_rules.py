@@ -194,3 +194,20 @@ def test_no_training_rows_is_an_error(spark):
     with pytest.raises(Exception) as err:
         model.fit_price_model(model.assemble_features(clean)).collect()
     assert "no training rows" in str(err.value)
+
+
+def test_variant_load_counts_rejects(spark, tmp_path):
+    import json as _json
+
+    from hanok.sinks.files import load_variant_table
+    from hanok.sources.predictions import variant_table_scan
+
+    path = tmp_path / "lines"
+    path.mkdir()
+    lines = ['{"RCPT_YR": 2020, "BLDG_NM": "가", "prediction": 1.5}', '{"RCPT_YR": 2021, "prediction": NaN}', "[1]"]
+    (path / "part.json").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    report = load_variant_table(spark, str(path), "variant_check", str(tmp_path / "table")).first()
+    assert (report["loaded"], report["rejected"]) == (2, 1)
+    rows = variant_table_scan(spark, "variant_check").collect()
+    assert sorted((r["RCPT_YR"], r["BLDG_NM"]) for r in rows if r["RCPT_YR"]) == [(2020, "가")]
+    assert _json.loads(lines[0])["prediction"] == 1.5
