@@ -211,3 +211,30 @@ def test_variant_load_counts_rejects(spark, tmp_path):
     rows = variant_table_scan(spark, "variant_check").collect()
     assert sorted((r["RCPT_YR"], r["BLDG_NM"]) for r in rows if r["RCPT_YR"]) == [(2020, "가")]
     assert _json.loads(lines[0])["prediction"] == 1.5
+
+
+def test_hot_key_collapses_before_the_shuffle(spark):
+    # Made-up records: one (building, day) key holds a third of all rows.
+    n = 3000
+    raw = spark.range(n).select(
+        F.col("id").alias("row_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.concat(F.lit("B"), F.col("id").cast("string"))).alias("BLDG_NM"),
+        F.lit("20250110").alias("CTRT_DAY"),
+    )
+    for f in RAW_FIELDS:
+        if f not in ("BLDG_NM", "CTRT_DAY"):
+            raw = raw.withColumn(f, F.lit("1"))
+    raw = raw.select("row_id", *RAW_FIELDS).repartition(6)
+    typed = cleaning.cast_numeric_columns(raw)
+    kept = cleaning.dedup_transactions(typed)
+    hot = kept.where(F.col("BLDG_NM") == "HOT").collect()
+    assert [r["row_id"] for r in hot] == [0]
+    assert kept.count() == 1 + (n - n // 3)
+    # The plan limits every key's rows on the map side, before the shuffle.
+    import contextlib
+    import io
+
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        kept.explain()
+    assert "WindowGroupLimit" in text.getvalue() and "Partial" in text.getvalue()
