@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hanok.llm.tables import stored
 from hanok.llm.texts import portions
@@ -203,20 +204,20 @@ class _WordScores(dict):
         self.scores = np.concatenate(found)
 
 
-def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def predict(documents: DataFrame, model: LanguageModel, keep: Sequence[str] = ()) -> DataFrame:
     """Most probable language of every whole text: ``doc_id``, ``lang_pred`` and ``score``.
 
     ``score`` is the language's probability among the learned ones.  A text
     that is null or has no letter gets ``und`` with score 0, and so does every
-    text if no language was learned.  Each row gives one row.
+    text if no language was learned.  Each row gives one row, with the columns
+    in ``keep`` carried along.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, prior = _WordScores(model), np.log(np.maximum(model.share, 1e-300))
         for batch in batches:
             names, scores = [], []
-            for _, texts in portions([t or "" for t in batch.column(1).to_pylist()]):
+            for _, texts in portions([t or "" for t in batch.column("text").to_pylist()]):
                 words = [t.lower().split() if model.languages and any(map(str.isalpha, t)) else [] for t in texts]
                 known.learn(set().union(*words))
                 for own in words:
@@ -228,7 +229,11 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
                     best = int(total.argmax())
                     names.append(model.languages[best])
                     scores.append(float(1.0 / np.exp(total - total[best]).sum()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names), pa.array(scores)], schema=schema)
-
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(run, "doc_id long, lang_pred string, score double")
+            columns = [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, *(batch.column(c) for c in keep)], names=["doc_id", "lang_pred", "score", *keep]
+            )
+
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *(c for c in keep if c != "text"))
+    schema = StructType.fromDDL("doc_id long, lang_pred string, score double")
+    return rows.mapInArrow(run, StructType(schema.fields + rows.select(*keep).schema.fields))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hanok.llm import bpe, language_id, simhash
+from hanok.llm import bpe, language_id, line_dedup, mixture, simhash, substring_dedup
 from hanok.sources.tables import read_table
 
 
@@ -44,3 +44,21 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document, and how many of them nearly repeat earlier lines."""
+    found = line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, and how many of them belong to 20-word sequences seen earlier."""
+    found = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"), window=20)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents a mixture takes, in which pass over their source, none passed over more than four times."""
+    found = mixture.mix(read_table(spark, data_dir, "documents"), max_repeats=4.0)
+    return found.select("doc_id", "source", "pass_no", "place")
