@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hanok.llm.tables import join_spread, repeated_keys, stored
+from hanok.llm.tables import discard, repeated_keys, stored
 from hanok.llm.words import BASES, mix, range_hashes, window_hashes, word_hashes, word_spans
 
 _FIELDS = {"doc_id": "long", "at": "int", "size": "int", "one": "long", "two": "long"}
@@ -54,6 +54,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     anchors = stored(_search(documents, chosen), "repeats")
     marked = _marks(anchors, ["one"])
     candidates = stored(documents.join(marked, "doc_id"), "repeats")
+    discard(anchors)
 
     def extended(words: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, ...]:
         hashes = window_hashes(words, half)
@@ -62,8 +63,9 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
         return np.concatenate((left, right)), sides, np.concatenate((hashes[left - (half - quarter)], hashes[right]))
 
     halves = stored(_search(candidates, extended), "repeats")
-    marked = _marks(halves, ["one", "size"], "at * 2 + size")
-    candidates = candidates.drop("marks")
+    marked = stored(_marks(halves, ["one", "size"], "at * 2 + size"), "repeats")
+    discard(halves)
+    texts = candidates.drop("marks")
 
     def around(words: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, ...]:
         """Runs of neighbouring windows that chose the same short window."""
@@ -81,10 +83,11 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
         at = starts[first]
         return at, size, *(range_hashes(words, at, at + size - 1 + window, base) for base in BASES)
 
-    runs = stored(_search(candidates.join(marked, "doc_id"), around), "repeats")
+    runs = stored(_search(texts.join(marked, "doc_id"), around), "repeats")
     keys = ["one", "two", "size"]
     firsts = stored(runs.groupBy(*keys).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")), "repeats")
-    copies = _later(runs, firsts, keys)
+    copies = stored(_later(runs, firsts, keys), "repeats")
+    discard(runs)
 
     def single(words: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, ...]:
         at, size = marks >> 32, marks & 0xFFFFFFFF
@@ -93,11 +96,15 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
 
     spans = firsts.select("first.*", (F.shiftleft(F.col("first.at").cast("long"), 32) + F.col("size")).alias("mark"))
     spans = spans.groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
-    windows = stored(_search(candidates.join(spans, "doc_id"), single), "repeats")
+    windows = stored(_search(texts.join(spans, "doc_id"), single), "repeats")
+    discard(candidates, firsts)
     keys = ["one", "two"]
     firsts = windows.groupBy(*keys).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
+    firsts = stored(firsts.where("n > 1"), "repeats")
     removed = copies.union(_later(windows, firsts, keys))
     removed = removed.groupBy("doc_id").agg(F.collect_list("at").alias("at"), F.collect_list("size").alias("size"))
+    removed = stored(removed, "repeats")
+    discard(windows, firsts, copies)
     found = documents.join(removed, "doc_id", "left").select("doc_id", "text", "at", "size")
     return found.mapInArrow(_cut(window), "doc_id long, n_words long, n_removed long, kept string")
 
@@ -133,14 +140,15 @@ def _search(documents: DataFrame, find: Callable[[np.ndarray, np.ndarray], tuple
 
 def _marks(rows: DataFrame, keys: list[str], mark: str = "at") -> DataFrame:
     """Per document, the marks of the rows whose hash occurs more than once."""
-    found = join_spread(rows.withColumn("mark", F.expr(mark)), repeated_keys(rows, keys).select(*keys), keys, "doc_id")
+    repeated = stored(repeated_keys(rows, keys).select(*keys), "repeats")
+    found = rows.select(*keys, "doc_id", F.expr(mark).alias("mark")).join(repeated, keys)
     return found.groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
 
 
 def _later(rows: DataFrame, firsts: DataFrame, keys: list[str]) -> DataFrame:
     """The rows that repeat an earlier one."""
     repeated = firsts.where("n > 1").select(*keys, F.col("first.doc_id").alias("_doc"), F.col("first.at").alias("_at"))
-    found = join_spread(rows, repeated, keys, "doc_id").where("doc_id != _doc OR at != _at")
+    found = rows.join(repeated, keys).where("doc_id != _doc OR at != _at")
     return found.select("doc_id", "at", "size")
 
 

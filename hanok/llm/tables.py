@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from hanok.sinks.storage import run_dir
 
 RELEASE_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 #: Tasks over which the rows of one key are spread in a salted join.
 SALTS = 16
 
@@ -35,7 +38,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
             spark.conf.unset(RELEASE_KEY)
         else:
             spark.conf.set(RELEASE_KEY, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _paths[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` wrote in this session and that no later result reads."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_paths.pop(table))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def join_spread(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread: str, how: str = "inner") -> DataFrame:
