@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hanok.llm import bpe, language_id, line_dedup, mixture, simhash, substring_dedup
+from hanok.llm import bpe, embedding_dedup, language_id, line_dedup, mixture, simhash, substring_dedup, top_k
 from hanok.sources.tables import read_table
 
 
@@ -62,3 +62,13 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents a mixture takes, in which pass over their source, none passed over more than four times."""
     found = mixture.mix(read_table(spark, data_dir, "documents"), max_repeats=4.0)
     return found.select("doc_id", "source", "pass_no", "place")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every embedding among those with its label."""
+    return embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"), min_cosine=0.93)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    return top_k.top_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)

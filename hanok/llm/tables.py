@@ -139,7 +139,8 @@ def each_block(
                 values = table.column(name).to_numpy()
                 changed |= values[1:] != values[:-1]
             edges = np.concatenate(([0], np.flatnonzero(changed) + 1))
-            yield from results(table.slice(0, edges[-1]), edges)
+            if len(edges) > 1:
+                yield from results(table.slice(0, edges[-1]), edges)
             held = table.slice(edges[-1])
         if held is not None:
             yield from results(held, np.array([0, held.num_rows]))
