@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hanok.llm import bpe, embedding_dedup, language_id, line_dedup, mixture, simhash, substring_dedup, top_k
+from hanok.llm import bpe, embedding_dedup, language_id, line_dedup, mixture, simhash, substring_dedup, top_k, warc
+from hanok.sinks.storage import run_dir
 from hanok.sources.tables import read_table
 
 
@@ -72,3 +73,19 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others."""
     return top_k.top_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, read the archives back, and tell what each record holds."""
+    path = run_dir(spark, "archives")
+    warc.archive(read_table(spark, data_dir, "pages"), path)
+    records = warc.read_warc(spark, path).where(F.col("record_type").isin("response", "revisit"))
+    number = r"^urn:page:(-?\d+)$"
+    whole = F.when(F.col("record_type") == "response", F.sha2("payload", 256))
+    return records.select(
+        F.regexp_extract("record_id", number, 1).cast("long").alias("page_id"),
+        F.col("payload_length").alias("payload_bytes"),
+        F.coalesce(whole, F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type",
+        F.regexp_extract("refers_to", number, 1).cast("long").alias("refers_to"),
+    )
