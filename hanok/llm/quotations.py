@@ -88,12 +88,23 @@ def _passages(lines: Column) -> Column:
 
 
 def _places(ids: DataFrame) -> DataFrame:
-    """Follow ``reply_to`` to the first message, doubling the distance in each round."""
-    parent = F.coalesce("reply_to", "message_id").alias("thread_id")
-    places = stored(ids.select("message_id", "reply_to", parent, F.col("reply_to").isNotNull().cast("int").alias("depth")), "quotations")
+    """Follow ``reply_to`` to the first message, doubling the distance in each round.
+
+    Messages that have arrived are set aside, so long conversations do not
+    make the short ones take part in every round.
+    """
+    reply = F.col("reply_to").isNotNull().cast("int")
+    start = ids.select("message_id", "reply_to", F.coalesce("reply_to", "message_id").alias("thread_id"), reply.alias("depth"))
+    arrived, going = start.where("depth = 0"), start.where("depth > 0")
     while True:
-        above = places.select(F.col("message_id").alias("thread_id"), F.col("thread_id").alias("next"), F.col("depth").alias("more"))
-        moved = places.join(above, "thread_id")
-        if moved.where("more > 0").isEmpty():
-            return places
-        places = stored(moved.select("message_id", "reply_to", F.col("next").alias("thread_id"), (F.col("depth") + F.col("more")).alias("depth")), "quotations")
+        above = arrived.union(going).select(
+            F.col("message_id").alias("thread_id"), F.col("thread_id").alias("next"), F.col("depth").alias("more")
+        )
+        moved = going.join(above, "thread_id").select(
+            "message_id", "reply_to", F.col("next").alias("thread_id"), (F.col("depth") + F.col("more")).alias("depth"), "more"
+        )
+        moved = stored(moved, "quotations")
+        arrived = arrived.union(moved.where("more = 0").drop("more"))
+        going = moved.where("more > 0").drop("more")
+        if going.isEmpty():
+            return arrived
