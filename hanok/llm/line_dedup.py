@@ -22,6 +22,9 @@ from hanok.llm.tables import comparison_blocks, each_block, join_spread, own_pai
 #: Lines of one index entry compared in a task at a time.
 BLOCK_ROWS = 256
 
+#: Characters of the lines whose pairs are compared by one set of array operations.
+PAIR_CHARS = 2_000_000
+
 LINKS = pa.schema([("line", pa.int64()), ("other", pa.int64())])
 
 
@@ -95,12 +98,31 @@ def similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
     blocks = comparison_blocks(join_spread(entries, texts, ["line"], "key"), ["key"], "line", BLOCK_ROWS)
 
     def compare(block: dict[str, np.ndarray]) -> dict[str, np.ndarray] | None:
-        one, two = np.nonzero(np.triu(own_pairs(block)))
-        near = within_edits(block["content"], one, two, max_edits)
-        a, b = block["line"][one[near]], block["line"][two[near]]
-        return {"line": np.concatenate((a, b)), "other": np.concatenate((b, a))} if len(a) else None
-
-    return stored(blocks.mapInArrow(each_block(["key"], compare, LINKS), "line long, other long").distinct(), "lines")
+        """Pairs of a block whose lengths allow a link."""
+        texts = block["content"]
+        length = np.fromiter(map(len, texts), np.int64, len(texts))
+        one, two = np.nonzero(np.triu(own_pairs(block) & (np.abs(length[:, None] - length) <= max_edits)))
+        if not len(one):
+            return None
+        pairs = {"line": block["line"][one], "other": block["line"][two]}
+        return pairs | {"content": texts[one], "other_content": texts[two], "length": length[one]}
+
+    def verify(pairs: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        """Compare the pairs of many blocks at once, those of similar length together."""
+        order, near, start = np.argsort(pairs["length"], kind="stable"), [np.zeros(0, dtype=np.int64)], 0
+        while start < len(order):
+            part = order[start : start + max(1, PAIR_CHARS // int(pairs["length"][order[start]]))]
+            part = part[pairs["length"][part] <= 2 * pairs["length"][part[0]]]
+            texts = np.concatenate((pairs["content"][part], pairs["other_content"][part]))
+            place = np.arange(len(part))
+            near.append(part[within_edits(texts, place, place + len(part), max_edits)])
+            start += len(part)
+        found = np.concatenate(near)
+        a, b = pairs["line"][found], pairs["other"][found]
+        return {"line": np.concatenate((a, b)), "other": np.concatenate((b, a))}
+
+    found = blocks.mapInArrow(each_block(["key"], compare, LINKS, verify), "line long, other long")
+    return stored(found.distinct(), "lines")
 
 
 def within_edits(texts: np.ndarray, one: np.ndarray, two: np.ndarray, limit: int) -> np.ndarray:

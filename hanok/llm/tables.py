@@ -97,10 +97,15 @@ Arrays = dict[str, np.ndarray]
 
 
 def each_block(
-    keys: Sequence[str], compare: Callable[[Arrays], Arrays | None], schema: pa.Schema
+    keys: Sequence[str],
+    compare: Callable[[Arrays], Arrays | None],
+    schema: pa.Schema,
+    verify: Callable[[Arrays], Arrays] = lambda found: found,
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A ``mapInArrow`` function that calls ``compare`` once per block of adjacent rows.
 
+    ``verify`` turns what the blocks of a batch gave into the result, all at once.
+
     Blocks are cut out of the arriving batches, so only one block and one batch
     are in memory.  Binary columns of equal width arrive as rows of bytes.
     """
@@ -124,8 +129,8 @@ def each_block(
             if out is not None:
                 made.append(out)
         if made:
-            merged = [pa.array(np.concatenate([m[f.name] for m in made]), type=f.type) for f in schema]
-            yield pa.RecordBatch.from_arrays(merged, schema=schema)
+            found = verify({name: np.concatenate([m[name] for m in made]) for name in made[0]})
+            yield pa.RecordBatch.from_arrays([pa.array(found[f.name], type=f.type) for f in schema], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
