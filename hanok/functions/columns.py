@@ -13,17 +13,27 @@ from pyspark.sql import functions as F
 
 # Integer rule: an optional sign, digits, and optionally a dot with digits.  The
 # integer part is kept, so '3.9' reads as 3 and '-1.0' as -1.
-INT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?$"
+INT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?\z"
 # Float rule: a plain decimal number, no exponent, no thousands separator.
-FLOAT_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+FLOAT_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # Contract days are exactly eight ASCII digits, yyyyMMdd.
-DAY_PATTERN = r"^[0-9]{8}$"
+DAY_PATTERN = r"^[0-9]{8}\z"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def one_json_value(c: str | Column) -> Column:
+    """Whether text is one complete JSON value with nothing after it.
+
+    Spark's JSON parsers stop at the end of the first value; as the only
+    element of an array, the text has to end there.
+    """
+    length = F.json_array_length(F.concat(F.lit("["), _col(c), F.lit("]")))
+    return F.coalesce(length == 1, F.lit(False))
+
+
 def lenient_int(c: str | Column) -> Column:
     """Read text as a 32-bit integer, truncating a decimal part; NULL otherwise.
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hanok.functions.columns import one_json_value
+
 # Leading and trailing white space of a search term, Unicode-aware.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
@@ -23,7 +25,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     listing, anything else is a search for the trimmed term.
     """
     keys = F.json_object_keys("message")
-    has_year = F.coalesce(F.array_contains(keys, F.lit("year")), F.lit(False))
+    has_year = one_json_value("message") & F.coalesce(F.array_contains(keys, F.lit("year")), F.lit(False))
     parsed = F.from_json("message", "query string, year string")
     query = parsed["query"]
     term = F.regexp_replace(query, _EDGE_SPACE, "")

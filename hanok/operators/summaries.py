@@ -101,15 +101,18 @@ def late_filing_report(clean: DataFrame, min_days: int = 365) -> DataFrame:
     """Per district and filing year: records filed ``min_days`` or more after the contract day.
 
     The filing date is taken as 1 January of the filing year, the earliest
-    day it can be, so a counted record was filed at least that late.
+    day it can be, so a counted record was filed at least that late.  Years
+    outside 1 to 9999 count as filed on time, and a group without any delay
+    has no longest one.
     """
-    filed = F.make_date(F.col("RCPT_YR"), F.lit(1), F.lit(1))
+    year = F.when(F.col("RCPT_YR").between(1, 9999), F.col("RCPT_YR"))
+    filed = F.make_date(year, F.lit(1), F.lit(1))
     lag = F.datediff(filed, F.col("CTRT_DAY"))
     dated = clean.where(F.col("RCPT_YR").isNotNull() & F.col("CTRT_DAY").isNotNull())
     return dated.groupBy("CGG_NM", "RCPT_YR").agg(
         F.count(F.lit(1)).alias("deals"),
-        F.sum((lag >= F.lit(min_days)).cast("long")).alias("late"),
-        F.max(lag).alias("max_days_late"),
+        F.sum(F.when(lag >= min_days, 1).otherwise(0)).cast("long").alias("late"),
+        F.max(F.when(lag > 0, lag)).alias("max_days_late"),
     )
 
 

@@ -51,10 +51,10 @@ def feed_page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_snapshots(rows: DataFrame, state_path: str) -> DataFrame:
     """Upsert fetched record rows into the current-state table at ``state_path``.
 
-    Snapshots already listed in the applied log are skipped; the others are
+    Fetches already listed in the applied log are skipped; the others are
     merged (newest fetch wins per ``row_id``) and then logged, so running the
-    job again changes nothing.  Apply whole snapshots: a snapshot is logged
-    as applied once any of its fetches were merged.  The state is
+    job again changes nothing, and pages of a known snapshot that land later
+    are still taken in.  The state is
     partitioned by ranges of feed positions, so a snapshot rewrites only
     the ranges it fetched.
     """
@@ -62,9 +62,9 @@ def apply_snapshots(rows: DataFrame, state_path: str) -> DataFrame:
     log_path = f"{state_path}/_applied"
     applied = read_if_exists(spark, log_path)
     if applied is not None:
-        rows = rows.join(applied.select("snapshot_id"), "snapshot_id", "left_anti")
+        rows = rows.join(applied.select("page_id"), "page_id", "left_anti")
     upsert(feed.state_rows(rows), f"{state_path}/records", ("row_id",), feed.latest_fetch_order(), "part")
-    new = rows.select("snapshot_id").distinct().withColumn("applied_at", F.current_timestamp())
+    new = rows.select("snapshot_id", "page_id").distinct().withColumn("applied_at", F.current_timestamp())
     new.write.mode("append").parquet(log_path)
     return spark.read.parquet(f"{state_path}/records")
 
@@ -85,7 +85,7 @@ def snapshot_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_ingest(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """The scheduled ingest, writing under ``out``; each run stands alone.
+    """The scheduled ingest, writing under ``out``; a later run takes in the pages landed since.
 
     Parses page bodies with the fixed 11-field schema, quarantines invalid
     fetches, keeps each position's newest record, cleans, stores the cleaned

@@ -79,7 +79,7 @@ def late_filing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 LATE_FILING_REPORT_SQL = f"""{CLEAN_WITH}
 SELECT CGG_NM, RCPT_YR, count(*) AS deals,
        count(*) FILTER (WHERE make_date(RCPT_YR, 1, 1) - CTRT_DAY >= 365) AS late,
-       CAST(max(make_date(RCPT_YR, 1, 1) - CTRT_DAY) AS INTEGER) AS max_days_late
+       CAST(max(make_date(RCPT_YR, 1, 1) - CTRT_DAY) FILTER (WHERE make_date(RCPT_YR, 1, 1) > CTRT_DAY) AS INTEGER) AS max_days_late
 FROM clean WHERE RCPT_YR IS NOT NULL AND CTRT_DAY IS NOT NULL GROUP BY CGG_NM, RCPT_YR"""
 
 

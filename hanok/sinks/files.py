@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hanok.functions.columns import one_json_value
 from hanok.functions import prediction_json
 from hanok.schema import CLEAN_COLUMNS, CLEAN_RECORD
 
@@ -79,7 +80,7 @@ def variant_table_from_text(
     Text that is not standard JSON (such as a bare NaN) is not loaded.
     Returns a one-row count of loaded and rejected texts.
     """
-    parsed = df.select(F.try_parse_json(F.col(column)).alias("SRC"))
+    parsed = df.select(F.when(one_json_value(column), F.try_parse_json(F.col(column))).alias("SRC"))
     table_overwrite(parsed.where(F.col("SRC").isNotNull()), table, location)
     return parsed.agg(
         F.count("SRC").alias("loaded"), F.sum(F.col("SRC").isNull().cast("long")).alias("rejected")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hanok.functions.columns import one_json_value
 from hanok.schema import JSON_ENVELOPE, RAW_FIELDS, SERVICE
 
 
@@ -12,15 +13,16 @@ def envelope_records(body: Column) -> Column:
     """The record array of a JSON envelope; NULL when the body is not such an envelope.
 
     Numbers in string fields keep their literal text, JSON null and missing
-    keys give NULL, and other keys are ignored.  A cut-off body parses to NULL.
+    keys give NULL, and other keys are ignored.  A body that is cut off, or
+    goes on after the envelope, gives NULL.
     """
-    return F.from_json(body, JSON_ENVELOPE)[SERVICE]["row"]
+    return F.when(one_json_value(body), F.from_json(body, JSON_ENVELOPE)[SERVICE]["row"])
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:
     """Add ``_rows`` (the record array), ``valid`` and a ``reason`` for invalid fetches."""
     rows = envelope_records(F.col("body"))
-    is_json = F.json_object_keys("body").isNotNull()
+    is_json = F.json_object_keys("body").isNotNull() & one_json_value("body")
     reason = (
         F.when(F.col("http_status") != 200, F.concat(F.lit("status "), F.col("http_status").cast("string")))
         .when(F.col("body").isNull(), F.lit("no body"))

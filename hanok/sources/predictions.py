@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hanok.functions.columns import one_json_value
 from hanok.schema import PREDICTION_FIELDS, PREDICTION_RECORD
 
 
@@ -15,7 +16,10 @@ def json_records_scan(records: DataFrame, column: str = "record") -> DataFrame:
     ``\\uXXXX`` escapes are decoded.  The contract day stays 'YYYY-MM-DD' text.
     A record that is not a JSON object keeps its row with six NULL fields.
     """
-    parsed = F.from_json(F.col(column), PREDICTION_RECORD, {"allowNonNumericNumbers": "true"})
+    standard = F.regexp_replace(column, r":\s*NaN", ":null")
+    parsed = F.when(
+        one_json_value(standard), F.from_json(F.col(column), PREDICTION_RECORD, {"allowNonNumericNumbers": "true"})
+    )
     meta = [c for c in ("record_id", "run_id", "published_at", "seq") if c in records.columns]
     return records.select(*meta, parsed.alias("_r")).select(
         *meta, *[F.col(f"_r.{f}").alias(f) for f in PREDICTION_FIELDS]
