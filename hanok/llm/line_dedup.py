@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hanok.llm.tables import comparison_blocks, each_block, join_spread, own_pairs, stored
+from hanok.llm.tables import comparison_blocks, each_block, own_pairs, stored
 
 #: Lines of one index entry compared in a task at a time.
 BLOCK_ROWS = 256
@@ -95,7 +95,7 @@ def similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
     entries = stored(entries.join(shared, "key").distinct(), "lines")
     wanted = stored(entries.select("line").distinct(), "lines")
     texts = lines.select("line", "content").join(wanted, "line").groupBy("line").agg(F.min("content").alias("content"))
-    blocks = comparison_blocks(join_spread(entries, texts, ["line"], "key"), ["key"], "line", BLOCK_ROWS)
+    blocks = comparison_blocks(entries, ["key"], "line", BLOCK_ROWS, details=texts)
 
     def compare(block: dict[str, np.ndarray]) -> dict[str, np.ndarray] | None:
         """Pairs of a block whose lengths allow a link."""

@@ -68,13 +68,17 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], at_least: int = 2) -> Da
     return rows.groupBy(*keys).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") >= at_least)
 
 
-def comparison_blocks(rows: DataFrame, keys: Sequence[str], item: str, size: int) -> DataFrame:
+def comparison_blocks(
+    rows: DataFrame, keys: Sequence[str], item: str, size: int, details: DataFrame | None = None
+) -> DataFrame:
     """Arrange rows so that all pairs of a key can be compared, no task holding over about ``2 * size`` rows of a key.
 
     Keys of a single row are left out.  The rows of a larger key are divided by
     a hash of ``item`` into chunks of about ``size`` rows, and every two chunks
     meet in a block of their own.  Adds ``chunk`` (the row's own chunk),
     ``block_a`` and ``block_b``; each block's rows are adjacent in one partition.
+    ``details`` holds one row per ``item`` with wide columns to compare; they
+    join the rows last, so they are moved only to where they are compared.
     """
     counts = repeated_keys(rows, keys).select(*keys, F.ceil(F.col("n_rows") / size).cast("int").alias("_chunks"))
     chunk = F.pmod(F.xxhash64(F.lit("chunk"), item), F.col("_chunks")).cast("int")
@@ -89,6 +93,8 @@ def comparison_blocks(rows: DataFrame, keys: Sequence[str], item: str, size: int
         .withColumns({"block_a": F.col("_pair.a"), "block_b": F.col("_pair.b")})
         .drop("_pair", "_chunks")
     )
+    if details is not None:
+        blocks = blocks.join(details, item)
     by = [*keys, "block_a", "block_b"]
     return blocks.repartition(*by).sortWithinPartitions(*by)
 
