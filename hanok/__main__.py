@@ -18,7 +18,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hanok.plans import dashboard, feed, model
 from hanok.sinks.files import parquet_overwrite
@@ -77,7 +77,10 @@ def _run_stream(argv: list[str]) -> None:
     if args.job == "answer-lookups":
         if not args.predictions:
             parser.error("answer-lookups needs --predictions")
-        predictions = json_records_scan(spark.read.parquet(args.predictions))
+
+        def predictions() -> DataFrame:
+            return json_records_scan(spark.read.parquet(args.predictions))
+
         query = stream_jobs.answer_lookups(stream, predictions, out, args.checkpoint, trigger)
     else:
         query = STREAMS[args.job](stream, out, args.checkpoint, trigger)

@@ -8,7 +8,7 @@ paired with every record of its run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hanok.functions.columns import one_json_value
@@ -97,7 +97,9 @@ def assign_runs(parsed: DataFrame, intervals: DataFrame, last_day) -> DataFrame:
 def count_matches(with_runs: DataFrame, contents: DataFrame) -> DataFrame:
     """Add ``matches``: records of the request's run matching its year or containing its term.
 
-    Year listings join counts per (run, filing year).  Searches join on
+    Each kind of request joins only its own counts, so the listings, which
+    have no term, do not meet under one empty key.  Year listings join counts
+    per (run, filing year), a few rows per run.  Searches join on
     substrings: each distinct name of a run is cut into the substrings whose
     lengths equal the lengths of that run's search terms, and those are
     joined with the terms, so the work follows the names and term lengths,
@@ -128,18 +130,17 @@ def count_matches(with_runs: DataFrame, contents: DataFrame) -> DataFrame:
         .groupBy("run_id", "term")
         .agg(F.sum("_n").alias("_term_hits"))
     )
-    answered = with_runs.join(by_year, ["run_id", "year"], "left").join(by_term, ["run_id", "term"], "left")
-    matches = (
-        F.when(F.col("kind") == "rejected", F.lit(None).cast("long"))
-        .when(F.col("run_id").isNull(), F.lit(0).cast("long"))
-        .when(F.col("kind") == "year", F.coalesce(F.col("_year_hits"), F.lit(0)).cast("long"))
-        .otherwise(F.coalesce(F.col("_term_hits"), F.lit(0)).cast("long"))
-    )
-    return answered.select(
-        "request_id",
-        "kind",
-        F.when(F.col("kind") != "rejected", F.col("run_id")).alias("run_id"),
-        matches.alias("matches"),
+
+    def answers(rows: DataFrame, run_id: Column, matches: Column) -> DataFrame:
+        return rows.select("request_id", "kind", run_id.cast("long").alias("run_id"), matches.cast("long").alias("matches"))
+
+    run_id, nothing = F.col("run_id"), F.lit(None)
+    listings = with_runs.where("kind = 'year'").join(by_year, ["run_id", "year"], "left")
+    found = with_runs.where("kind = 'search'").join(by_term, ["run_id", "term"], "left")
+    return (
+        answers(with_runs.where("kind = 'rejected'"), nothing, nothing)
+        .union(answers(listings, run_id, F.coalesce("_year_hits", F.lit(0))))
+        .union(answers(found, run_id, F.coalesce("_term_hits", F.lit(0))))
     )
 
 

@@ -37,9 +37,21 @@ def shared_dir(spark: SparkSession) -> str:
     return str(sc.getCheckpointDir()).rstrip("/")
 
 
+_made: set[str] = set()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``, under the shared folder."""
-    return f"{shared_dir(spark)}/hanok/{job}/{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/hanok/{job}/{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``run_dir`` named in this process, once nothing reads it any more."""
+    _made.remove(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 Spark's built-in file sources have no MERGE, so an upsert is written as a
 DataFrame job: read the stored partitions that the new rows touch, keep the
 winning row per key among stored and new rows, rebalance them on the
-partition column (few files per partition), cut the lineage with a reliable
-checkpoint, and replace only those partitions (dynamic partition overwrite).  Untouched partitions keep their files, so the cost of an upsert
-follows the size of the batch, not of the table.  Applying the same rows
-twice leaves the same table.
+partition column (few files per partition), keep them in the shared folder
+for the time of the write, and replace only those partitions.  Untouched
+partitions keep their files.  With hashed partitions a batch of a few hundred
+keys touches most of them, so small batches pay off only with many partitions.
+Applying the same rows twice leaves the same table.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hanok.operators.cleaning import first_per_key
-from hanok.sinks.storage import checkpoint
+from hanok.sinks.storage import remove_run_dir, run_dir
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -32,6 +34,27 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None =
         raise
 
 
+def replace_partitions(df: DataFrame, path: str, partition_col: str, touched: DataFrame) -> None:
+    """Replace the ``touched`` partitions of the table at ``path`` with the rows of ``df``.
+
+    A dynamic overwrite leaves a partition alone when it has no new rows, so
+    those that end up empty are overwritten with an empty file.  ``touched``
+    lists partition values of one batch, few enough for one write each;
+    ``df`` is read twice and should be stored or cheap.
+    """
+    (
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+    emptied = touched.select(partition_col).distinct().join(df.select(partition_col), partition_col, "left_anti")
+    nothing = df.drop(partition_col).limit(0)
+    for (value,) in emptied.where(F.col(partition_col).isNotNull()).collect():
+        nothing.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+
+
 def upsert(
     incoming: DataFrame,
     path: str,
@@ -51,15 +74,20 @@ def upsert(
         touched = incoming.select(partition_col).distinct()
         both = stored.join(touched, partition_col, "left_semi").unionByName(incoming)
     winners = first_per_key(both, key, order).hint("rebalance", partition_col)
-    # The merge reads the partitions it replaces, so its rows are checkpointed
-    # first; a first write reads nothing stored and needs no checkpoint.
-    merged = checkpoint(winners) if stored is not None else winners
+    merged, copy = winners, None
+    if stored is not None:
+        # The merge reads the partitions it replaces, so its rows are written elsewhere first.
+        copy = run_dir(spark, "upserts")
+        winners.write.parquet(copy)
+        merged = spark.read.schema(winners.schema).parquet(copy).hint("rebalance", partition_col)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
-    if stored is None:
-        return spark.read.schema(winners.schema).parquet(path)
-    return merged
+    table = spark.read.schema(winners.schema).parquet(path)
+    if copy is None:
+        return table
+    remove_run_dir(spark, copy)
+    return table.join(touched, partition_col, "left_semi")

@@ -8,6 +8,8 @@ everything landed for the snapshots a batch touched.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from hanok.functions import format_price
 from hanok.operators import cleaning, feed, lookup, model, summaries
 from hanok.schema import CLEAN_COLUMNS
-from hanok.sinks.upsert import read_if_exists, upsert
+from hanok.sinks import storage
+from hanok.sinks.upsert import read_if_exists, replace_partitions, upsert
 from hanok.sources import feed as feed_source
 from hanok.sources import messages as message_source
 
@@ -119,14 +122,7 @@ def clean_records(
 
     def batch(df: DataFrame, batch_id: int) -> None:
         merged = _merge_survivors(df, out, buckets)
-        (
-            _clean_of(merged)
-            .hint("rebalance", "bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(f"{out}/clean")
-        )
+        replace_partitions(_clean_of(merged), f"{out}/clean", "bucket", merged)
 
     return _start(stream, batch, checkpoint, trigger, "clean_records")
 
@@ -150,26 +146,7 @@ def usage_summary(
             F.min("THING_AMT").alias("min_price"),
             F.max("THING_AMT").alias("max_price"),
         )
-        touched = merged.select("bucket").distinct()
-        # Buckets whose cleaned rows all vanished still need their old partials cleared.
-        empty = touched.join(partials.select("bucket").distinct(), "bucket", "left_anti")
-        placeholder = empty.select(
-            "bucket",
-            F.lit(None).cast("string").alias("BLDG_USG"),
-            F.lit(0).cast("long").alias("deals"),
-            F.lit(0).cast("long").alias("priced"),
-            F.lit(None).cast("long").alias("total"),
-            F.lit(None).cast("int").alias("min_price"),
-            F.lit(None).cast("int").alias("max_price"),
-        )
-        (
-            partials.unionByName(placeholder)
-            .hint("rebalance", "bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(f"{out}/partials")
-        )
+        replace_partitions(partials, f"{out}/partials", "bucket", merged)
         summary = summary_from_partials(df.sparkSession.read.parquet(f"{out}/partials"))
         summary.write.mode("overwrite").parquet(f"{out}/summary")
 
@@ -191,8 +168,11 @@ def summary_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def _land_snapshot_rows(df: DataFrame, out: str, batch_id: int) -> DataFrame:
-    """Land a batch's record rows by snapshot and batch; return the snapshot ids it touched."""
+def _land_snapshot_rows(df: DataFrame, out: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Land a batch's record rows by snapshot and batch.
+
+    Returns the snapshot ids that the batch touched, and all landed rows of these snapshots.
+    """
     rows = feed_source.envelope_rows(feed_source.classify_pages(df), ("page_id", "snapshot_id", "fetched_at"))
     (
         rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
@@ -202,29 +182,27 @@ def _land_snapshot_rows(df: DataFrame, out: str, batch_id: int) -> DataFrame:
         .partitionBy("snapshot_id", BATCH)
         .parquet(f"{out}/landed")
     )
-    return df.select("snapshot_id").distinct()
+    touched = df.select("snapshot_id").distinct()
+    # Nothing is landed while every fetch has failed, so the schema is given.
+    landed = df.sparkSession.read.schema(rows.schema).parquet(f"{out}/landed")
+    return touched, landed.join(touched, "snapshot_id", "left_semi")
 
 
-def _snapshot_clean(spark: SparkSession, out: str, touched: DataFrame) -> DataFrame:
-    """Each touched snapshot's records (newest fetch per position) cleaned on their own."""
-    landed = spark.read.parquet(f"{out}/landed").join(touched, "snapshot_id", "left_semi")
+def _snapshot_clean(landed: DataFrame) -> DataFrame:
+    """Each snapshot's records (newest fetch per position) cleaned on their own."""
     records = feed.snapshot_records(landed)
     return cleaning.clean_transactions(
         records, keys=("snapshot_id", *cleaning.DEDUP_KEYS), carry=("snapshot_id",)
     )
 
 
-def _replace_snapshots(df: DataFrame, path: str) -> None:
-    df.hint("rebalance", "snapshot_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_id").parquet(path)
-
-
 def price_refresh(stream: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Summarise each fetched snapshot by itself (``out/summary``), replacing it when recomputed."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        touched = _land_snapshot_rows(df, out, batch_id)
-        clean = _snapshot_clean(df.sparkSession, out, touched)
-        _replace_snapshots(summaries.price_summary(clean, ("snapshot_id", "BLDG_USG")), f"{out}/summary")
+        touched, landed = _land_snapshot_rows(df, out, batch_id)
+        summary = summaries.price_summary(_snapshot_clean(landed), ("snapshot_id", "BLDG_USG"))
+        replace_partitions(storage.checkpoint(summary), f"{out}/summary", "snapshot_id", touched)
 
     return _start(stream, batch, checkpoint, trigger, "price_refresh")
 
@@ -233,26 +211,27 @@ def model_refresh(stream: DataFrame, out: str, checkpoint: str, trigger: dict) -
     """Refit the price model on each snapshot as it arrives (``out/coefficients``)."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        touched = _land_snapshot_rows(df, out, batch_id)
-        clean = _snapshot_clean(df.sparkSession, out, touched)
-        train = model.assemble_features(clean, keep=("snapshot_id",))
+        touched, landed = _land_snapshot_rows(df, out, batch_id)
+        train = model.assemble_features(_snapshot_clean(landed), keep=("snapshot_id",))
         coefs = model.fit_by_group(train, ("snapshot_id",), min_rows=2, require_feature_variance=False)
-        _replace_snapshots(coefs, f"{out}/coefficients")
+        replace_partitions(storage.checkpoint(coefs), f"{out}/coefficients", "snapshot_id", touched)
 
     return _start(stream, batch, checkpoint, trigger, "model_refresh")
 
 
 def answer_lookups(
-    stream: DataFrame, predictions: DataFrame, out: str, checkpoint: str, trigger: dict
+    stream: DataFrame, predictions: Callable[[], DataFrame], out: str, checkpoint: str, trigger: dict
 ) -> StreamingQuery:
-    """Answer requests as they arrive against the published runs (a static table).
+    """Answer requests as they arrive against the published runs.
 
+    ``predictions`` opens the table of published records; it is called for
+    every batch, so runs published after the start are seen.
     Each request is answered against the run current at its own
     ``received_at``; there is no watermark, so no request is dropped as late.
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(lookup.answer_requests(df, predictions), f"{out}/answers", batch_id)
+        write_batch(lookup.answer_requests(df, predictions()), f"{out}/answers", batch_id)
 
     return _start(stream, batch, checkpoint, trigger, "answer_lookups")
 
