@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -124,22 +124,23 @@ def fit(
 ) -> LanguageModel:
     """Learn piece probabilities from ``text`` and ``lang``.
 
-    The pieces' counts come from at most ``documents_per_language`` texts of
-    each language, chosen by a hash; the languages' shares come from all rows.
-    Rows with a null text or language are ignored.  Each round of expectation
+    The pieces' counts come from about ``documents_per_language`` different texts
+    of each language (all, if it has fewer), chosen by a hash; the languages'
+    shares come from all rows.  Rows with a null text or language are ignored.  Each round of expectation
     maximisation is one Spark job over the sample's distinct words; the driver
     receives one number per piece and language.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    shares = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    languages = sorted(shares)
-    count = np.array([shares[name] for name in languages], dtype=float)
+    totals = rows.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct("text").alias("texts"))
+    totals = totals.orderBy("lang").collect()
+    languages = [r["lang"] for r in totals]
+    count = np.array([r["n"] for r in totals], dtype=float)
     uniform = np.full((len(pieces), len(languages)), 1.0 / len(pieces))
     model = LanguageModel(pieces, languages, uniform, count / max(count.sum(), 1.0))
     if not languages:
         return model
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= documents_per_language)
+    taken = F.create_map(*(F.lit(v) for r in totals for v in (r["lang"], documents_per_language / max(r["texts"], 1))))
+    sample = rows.where(_fraction("text") < taken[F.col("lang")]).distinct()
     words = sample.select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).where("word != ''")
     words = stored(words.groupBy("lang", "word").agg(F.count("*").alias("times")), "language-words")
     for _ in range(rounds):
@@ -152,6 +153,11 @@ def fit(
     return model
 
 
+def _fraction(column: str) -> Column:
+    """A number from 0 up to 1 that depends on nothing but the column's value."""
+    return F.shiftrightunsigned(F.xxhash64(column), 11) / float(1 << 53)
+
+
 def _expected(model: LanguageModel):
     schema = pa.schema([("piece", pa.int32()), ("language", pa.int32()), ("used", pa.float64())])
 
