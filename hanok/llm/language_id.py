@@ -33,6 +33,9 @@ KNOWN_WORDS = 400_000
 #: Words whose prefixes are laid out together.
 LATTICE_WORDS = 20_000
 
+#: Odd multiplier of the substring hash, which is taken modulo 2 ** 64.
+HASH_FACTOR = np.array([0x9E3779B97F4A7C15], dtype=np.uint64)
+
 
 def read_pieces(path: str) -> list[bytes]:
     """The pieces of a rank file (one base64 piece and its rank per line), in rank order."""
@@ -52,36 +55,82 @@ def stretches(word: str) -> list[bytes]:
     return [data[i : i + STRETCH] for i in range(0, len(data), STRETCH)]
 
 
+def _letters(strings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """One row per string with its bytes raised by one and zeros after its end, and the strings' lengths."""
+    lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+    letters = np.zeros((len(strings), int(lengths.max(initial=1))), dtype=np.uint16)
+    inside = np.arange(letters.shape[1]) < lengths[:, None]
+    letters[inside] = np.frombuffer(b"".join(strings), dtype=np.uint8).astype(np.uint16) + 1
+    return letters, lengths
+
+
+def _prefix_hashes(letters: np.ndarray) -> np.ndarray:
+    """64-bit hash of every prefix, from which the hash of any substring follows."""
+    hashes = np.zeros((len(letters), letters.shape[1] + 1), dtype=np.uint64)
+    for i in range(letters.shape[1]):
+        hashes[:, i + 1] = hashes[:, i] * HASH_FACTOR + letters[:, i]
+    return hashes
+
+
+class PieceIndex:
+    """Finds the vocabulary's pieces by their hash, for many substrings at once."""
+
+    def __init__(self, pieces: Sequence[bytes]):
+        usable = [i for i, piece in enumerate(pieces) if 0 < len(piece) <= STRETCH]
+        letters, lengths = _letters([pieces[i] for i in usable])
+        hashes = _prefix_hashes(letters)[np.arange(len(usable)), lengths]
+        order = np.argsort(hashes)
+        self.hashes, self.rows = hashes[order], np.array(usable, dtype=np.int64)[order]
+        self.longest = int(lengths.max(initial=0))
+        self.maybe = np.zeros(1 << 20, dtype=bool)
+        self.maybe[hashes >> np.uint64(44)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the hashes that belong to pieces, and the pieces' row numbers."""
+        at = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
+        place = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+        same = self.hashes[place] == hashes[at]
+        return at[same], self.rows[place[same]]
+
+
 class Lattice:
     """All segmentations of a list of byte strings, with common prefixes laid out once.
 
-    Nodes are prefixes; an edge adds one piece to a shorter prefix.
+    Nodes are prefixes, numbered by length; an edge adds one piece to a shorter prefix.
     """
 
-    def __init__(self, strings: list[bytes], rows: dict[bytes, int], longest: int):
-        ends, path, before, nodes = {}, [0], b"", 1
-        levels: list[tuple[list, list, list, list]] = []
-        for string in sorted(set(strings)):
-            shared = len(os.path.commonprefix((before, string)))
-            del path[shared + 1 :]
-            for depth in range(shared + 1, len(string) + 1):
-                if len(levels) < depth:
-                    levels.append(([], [], [], []))
-                at, first, from_node, piece_row = levels[depth - 1]
-                at.append(nodes)
-                first.append(len(from_node))
-                for start in range(max(0, depth - longest), depth):
-                    row = rows.get(string[start:depth])
-                    if row is not None:
-                        from_node.append(path[start])
-                        piece_row.append(row)
-                path.append(nodes)
-                nodes += 1
-            ends[string] = path[len(string)]
-            before = string
-        self.size = nodes
-        self.ends = np.array([ends[s] for s in strings], dtype=np.int64)
-        self.levels = [tuple(np.array(part, dtype=np.int64) for part in level) for level in levels]
+    def __init__(self, strings: list[bytes], index: PieceIndex):
+        distinct = sorted(set(strings))
+        letters, lengths = _letters(distinct)
+        differs = np.ones(letters.shape, dtype=bool)
+        differs[1:] = np.logical_or.accumulate(letters[1:] != letters[:-1], axis=1)
+        depth, row = np.nonzero((differs & (letters > 0)).T)
+        node = np.zeros((len(distinct), letters.shape[1] + 1), dtype=np.int64)
+        node[row, depth + 1] = np.arange(1, len(row) + 1)
+        np.maximum.accumulate(node, axis=0, out=node)
+        self.size = len(row) + 1
+        ends = dict(zip(distinct, node[np.arange(len(distinct)), lengths].tolist()))
+        self.ends = np.fromiter(map(ends.__getitem__, strings), np.int64, len(strings))
+
+        hashes, nodes = _prefix_hashes(letters).ravel(), node.ravel()
+        place = row * node.shape[1] + depth + 1
+        first_at = np.searchsorted(depth, np.arange(letters.shape[1] + 1))
+        to_node, from_node, piece_row, factor = [], [], [], HASH_FACTOR
+        for length in range(1, min(index.longest, letters.shape[1]) + 1):
+            end = place[first_at[length - 1] :]
+            at, pieces = index.find(hashes[end] - hashes[end - length] * factor)
+            to_node.append(at + first_at[length - 1])
+            from_node.append(nodes[end[at] - length])
+            piece_row.append(pieces)
+            factor = factor * HASH_FACTOR
+        to = np.concatenate(to_node)
+        order = np.argsort(to, kind="stable")
+        edge = np.searchsorted(to[order], np.arange(self.size))
+        from_all, piece_all = np.concatenate(from_node)[order], np.concatenate(piece_row)[order]
+        self.levels = []
+        for low, high in zip(first_at[:-1], first_at[1:]):
+            edges = slice(edge[low], edge[high])
+            self.levels.append((slice(low + 1, high + 1), edge[low:high] - edge[low], from_all[edges], piece_all[edges]))
 
     def forward(self, probability: np.ndarray) -> np.ndarray:
         """Probability of every prefix in every language, summed over its segmentations."""
@@ -162,8 +211,7 @@ def _expected(model: LanguageModel):
     schema = pa.schema([("piece", pa.int32()), ("language", pa.int32()), ("used", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = {piece: i for i, piece in enumerate(model.pieces)}
-        longest = min(STRETCH, max(map(len, model.pieces)))
+        index = PieceIndex(model.pieces)
         column = {name: i for i, name in enumerate(model.languages)}
         used = np.zeros_like(model.probability)
         for batch in batches:
@@ -171,7 +219,7 @@ def _expected(model: LanguageModel):
             for start in range(0, len(words), LATTICE_WORDS):
                 part = range(start, min(start + LATTICE_WORDS, len(words)))
                 cut = [(s, column[names[i]], times[i]) for i in part for s in stretches(words[i])]
-                lattice = Lattice([s for s, _, _ in cut], rows, longest)
+                lattice = Lattice([s for s, _, _ in cut], index)
                 weight = np.zeros((len(cut), len(column)))
                 weight[np.arange(len(cut)), [c for _, c, _ in cut]] = [t for _, _, t in cut]
                 used += lattice.expected_counts(model.probability, weight)
@@ -189,8 +237,7 @@ class _WordScores(dict):
     def __init__(self, model: LanguageModel):
         super().__init__()
         self.model = model
-        self.rows = {piece: i for i, piece in enumerate(model.pieces)}
-        self.longest = min(STRETCH, max(map(len, model.pieces), default=1))
+        self.index = PieceIndex(model.pieces)
         self.scores = np.zeros((0, len(model.languages)))
 
     def learn(self, words: set[str]) -> None:
@@ -202,7 +249,7 @@ class _WordScores(dict):
         for start in range(0, len(new), LATTICE_WORDS):
             part = new[start : start + LATTICE_WORDS]
             cut = [stretches(w) for w in part]
-            lattice = Lattice([s for parts in cut for s in parts], self.rows, self.longest)
+            lattice = Lattice([s for parts in cut for s in parts], self.index)
             logs = np.log(lattice.forward(self.model.probability)[lattice.ends])
             firsts = np.cumsum([0, *map(len, cut[:-1])])
             found.append(np.add.reduceat(logs, firsts, axis=0))
