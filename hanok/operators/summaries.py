@@ -8,8 +8,9 @@ per map task in the shuffle, never the whole group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hanok.functions import format_price
@@ -21,14 +22,58 @@ def price_summary(df: DataFrame, by: Sequence[str], with_deals: bool = False) ->
     Groups compare text exactly and NULL is a group of its own.  A group whose
     prices are all NULL still appears, with NULL summaries.
     """
-    aggs = [
+    return df.groupBy(*by).agg(*_summary_columns()[0 if with_deals else 1 :])
+
+
+def _summary_columns() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("deals"),
         F.min("THING_AMT").alias("min_price"),
         F.max("THING_AMT").alias("max_price"),
         format_price(F.avg("THING_AMT")).alias("avg_price"),
     ]
-    if with_deals:
-        aggs.insert(0, F.count(F.lit(1)).alias("deals"))
-    return df.groupBy(*by).agg(*aggs)
+
+
+def market_report(clean: DataFrame, columns: Sequence[str] = ("CGG_NM", "BLDG_USG", "RCPT_YR")) -> DataFrame:
+    """Price summary for every combination of ``columns``, subtotals and grand total included.
+
+    ``level`` names the columns a row is grouped by, joined by ``+``; the
+    others are NULL.  The grand total is the level ``all``, which has one row
+    even for an empty table.  All other levels come from one aggregation.
+    """
+    sets = [list(s) for n in range(1, len(columns) + 1) for s in combinations(columns, n)]
+    level = F.concat_ws("+", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in columns))
+    grouped = clean.groupingSets([[F.col(c) for c in s] for s in sets], *columns)
+    parts = grouped.agg(level.alias("level"), *_summary_columns())
+    total = clean.agg(*_summary_columns()).withColumn("level", F.lit("all"))
+    summary = ["deals", "min_price", "max_price", "avg_price"]
+    return parts.unionByName(total, allowMissingColumns=True).select("level", *columns, *summary)
+
+
+def price_change_by_building(clean: DataFrame) -> DataFrame:
+    """Median price per building and filing year, with its change from the year directly before.
+
+    Years whose preceding year has no priced sale of the building are left
+    out.  The exact median keeps one count per distinct price of a group, and
+    the window that pairs the years spans one row per (building, year).
+    """
+    priced = clean.where(F.col("RCPT_YR").isNotNull() & F.col("THING_AMT").isNotNull())
+    yearly = priced.groupBy("BLDG_NM", "RCPT_YR").agg(
+        F.count(F.lit(1)).alias("deals"), F.median("THING_AMT").alias("median_price")
+    )
+    w = Window.partitionBy("BLDG_NM").orderBy("RCPT_YR")
+    paired = yearly.withColumns(
+        {"previous_year": F.lag("RCPT_YR").over(w), "previous_median": F.lag("median_price").over(w)}
+    ).where(F.col("previous_year").cast("long") + 1 == F.col("RCPT_YR"))
+    change = 100 * (F.col("median_price") - F.col("previous_median")) / F.col("previous_median")
+    return paired.select(
+        "BLDG_NM",
+        "RCPT_YR",
+        "deals",
+        "median_price",
+        "previous_median",
+        F.when(F.col("previous_median") != 0, change).alias("change_pct"),
+    )
 
 
 def price_by_usage(clean: DataFrame, by: Sequence[str] = ("BLDG_USG",)) -> DataFrame:

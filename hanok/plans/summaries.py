@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hanok.operators import cleaning, summaries
 from hanok.plans.records import SEARCH_TERM, cleaned
 from hanok.plans.sql import CLEAN_WITH, summary_select
+from hanok.sinks.files import parquet_overwrite, read_clean_table, store_clean_table
+from hanok.sinks.storage import run_dir
 
 
 def price_by_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +98,37 @@ l AS (SELECT *, lag(RCPT_YR) OVER w AS previous_year, lag(mean_price) OVER w AS
 SELECT *, CASE WHEN previous_mean_price > 0
                THEN (mean_price - previous_mean_price) / previous_mean_price * 100.0 END AS change_pct
 FROM l"""
+
+
+def price_change_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each building's median price from one filing year to the next."""
+    return summaries.price_change_by_building(cleaned(spark, data_dir))
+
+
+PRICE_CHANGE_BY_BUILDING_SQL = f"""{CLEAN_WITH},
+yearly AS (SELECT BLDG_NM, RCPT_YR, count(*) AS deals, median(THING_AMT) AS median_price
+           FROM clean WHERE RCPT_YR IS NOT NULL AND THING_AMT IS NOT NULL GROUP BY BLDG_NM, RCPT_YR)
+SELECT y.*, p.median_price AS previous_median,
+       CASE WHEN p.median_price <> 0 THEN 100 * (y.median_price - p.median_price) / p.median_price END AS change_pct
+FROM yearly y JOIN yearly p ON y.BLDG_NM = p.BLDG_NM AND y.RCPT_YR = p.RCPT_YR + 1"""
+
+
+def market_report_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the cleaned table under ``out``, then the market report made from it, replacing earlier ones."""
+    out = out or run_dir(spark, "market_report")
+    store_clean_table(cleaned(spark, data_dir), f"{out}/clean_transactions")
+    return stored_market_report(spark, out)
+
+
+def stored_market_report(spark: SparkSession, out: str) -> DataFrame:
+    """Make the market report from the cleaned table already stored under ``out``."""
+    report = summaries.market_report(read_clean_table(spark, f"{out}/clean_transactions"))
+    parquet_overwrite(report, f"{out}/market_report")
+    return spark.read.schema(report.schema).parquet(f"{out}/market_report")
+
+
+MARKET_REPORT_REFRESH_SQL = f"""{CLEAN_WITH}
+{summary_select("""coalesce(nullif(concat_ws('+', CASE WHEN grouping(CGG_NM) = 0 THEN 'CGG_NM' END,
+       CASE WHEN grouping(BLDG_USG) = 0 THEN 'BLDG_USG' END,
+       CASE WHEN grouping(RCPT_YR) = 0 THEN 'RCPT_YR' END), ''), 'all') AS level, CGG_NM, BLDG_USG, RCPT_YR""", True)}
+FROM clean GROUP BY CUBE (CGG_NM, BLDG_USG, RCPT_YR)"""

@@ -25,6 +25,8 @@ CASES = [
     (summaries.price_per_area_by_district, summaries.PRICE_PER_AREA_BY_DISTRICT_SQL),
     (summaries.late_filing_report, summaries.LATE_FILING_REPORT_SQL),
     (summaries.price_trend_by_usage, summaries.PRICE_TREND_BY_USAGE_SQL),
+    (summaries.price_change_by_building, summaries.PRICE_CHANGE_BY_BUILDING_SQL),
+    (summaries.market_report_refresh, summaries.MARKET_REPORT_REFRESH_SQL),
 ]
 
 
@@ -36,3 +38,10 @@ def test_matches_sql(spark, sf_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), duck_for(odd_dir), sql)
+
+
+def test_market_report_replaces_the_stored_one(spark, sf_dir, odd_dir, tmp_path):
+    summaries.market_report_refresh(spark, odd_dir, str(tmp_path))
+    summaries.market_report_refresh(spark, sf_dir, str(tmp_path))
+    again = summaries.stored_market_report(spark, str(tmp_path))
+    assert_same(again, duck_for(sf_dir), summaries.MARKET_REPORT_REFRESH_SQL)
