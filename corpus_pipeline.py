@@ -13,9 +13,6 @@ from hanok.llm import bpe, language_id, line_dedup, mixture, simhash
 from hanok.llm.tables import stored
 from hanok.sources.tables import read_table
 
-#: Shorter runs of a line are left to the stage that compares whole documents.
-BOILERPLATE_COPIES = 10
-
 
 def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose language can be told; fill in ``lang`` where it is missing."""
@@ -26,9 +23,9 @@ def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove lines that many documents repeat, and documents that consisted of such lines only."""
+    """Remove lines that repeat earlier ones, and documents that consisted of such lines only."""
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    lines = line_dedup.remove_repeated_lines(docs, min_copies=BOILERPLATE_COPIES, keep=others)
+    lines = line_dedup.remove_repeated_lines(docs, keep=others)
     emptied = (F.col("n_removed") > 0) & (F.trim("text") == "")
     return lines.where(~emptied).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

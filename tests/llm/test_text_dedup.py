@@ -5,7 +5,9 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hanok.llm import line_dedup, simhash, substring_dedup
 
 
@@ -98,6 +100,14 @@ def test_near_lines(documents):
     assert found[1].text == texts[0] and found[3].text is None and found[2].text == "short\nshort"
 
 
+def test_corpus_keeps_one_copy_of_a_line(documents, spark):
+    shared = "This line stands in two documents of the collection."
+    texts = [f"The first document begins here.\n{shared}", f"{shared}\nAnother text goes on with other words.", shared]
+    docs = documents(*texts).withColumn("n_chars", F.length("text").cast("long"))
+    found = {r.doc_id: r.text for r in corpus_pipeline.without_boilerplate(spark, docs, "").collect()}
+    assert found == {1: texts[0], 2: "Another text goes on with other words."}
+
+
 def test_fingerprint_bits():
     text = "One two  THREE four\tfive Émile".encode()
     shingles = ["one two three", "two three four", "three four five", "four five Émile"]
