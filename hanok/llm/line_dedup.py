@@ -4,7 +4,8 @@ Two lines within ``max_edits`` edits of each other share at least one of
 ``max_edits + 1`` consecutive segments, shifted by a few characters at most.
 Segments of every line length are indexed by hash; each line looks itself up
 under its own and slightly smaller lengths; and lines that meet are compared by
-their edit distance.
+their edit distance.  Lines too short for that are compared as they are, together
+with the line beside them, because short sentences also repeat by chance.
 """
 
 from __future__ import annotations
@@ -29,15 +30,19 @@ LINKS = pa.schema([("line", pa.int64()), ("other", pa.int64())])
 
 
 def remove_repeated_lines(
-    documents: DataFrame, max_edits: int = 2, min_chars: int = 25, min_copies: int = 2, keep: Sequence[str] = ()
+    documents: DataFrame, max_edits: int = 2, min_chars: int = 25, min_copies: int = 2, often: int = 10, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Remove each line that lies within ``max_edits`` edits of an earlier one.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the
     same document.  Lines are compared without surrounding white space; those
-    with fewer than ``min_chars`` characters always stay, and so do lines found
-    fewer than ``min_copies`` times, near copies included.  Lines are judged on
-    the input, not on what is left.
+    found fewer than ``min_copies`` times, near copies included, always stay.
+    Lines are judged on the input, not on what is left.
+
+    A line with fewer than ``min_chars`` characters goes only if an equal one came
+    earlier, and either both stand beside the same line (or near copies of it), with
+    ``min_chars`` characters in the two lines together, or the line has half of
+    ``min_chars`` and is found ``often`` times.  Blank lines stay.
 
     Returns ``doc_id``, ``n_lines``, ``n_removed`` and ``text`` (the remaining
     lines; null stays null).  Each row gives one row, with the columns in ``keep``
@@ -61,12 +66,50 @@ def remove_repeated_lines(
     kept = stored(kept.select("line", F.least("first", "near_first").alias("kept")), "lines")
 
     removed = lines.select("doc_id", "at", "line").join(kept, "line").where(F.struct("doc_id", "at") != F.col("kept"))
-    removed = removed.groupBy("doc_id").agg(F.collect_list("at").alias("removed"))
+    short = _short_repeats(documents, kept, min_chars, min_copies, often)
+    removed = removed.select("doc_id", "at").union(short).groupBy("doc_id").agg(F.collect_set("at").alias("removed"))
     schema = StructType.fromDDL("doc_id long, n_lines long, n_removed long, text string")
     schema = StructType(schema.fields + documents.select(*keep).schema.fields)
     return documents.join(removed, "doc_id", "left").mapInArrow(_without_lines(keep), schema)
 
 
+def _short_repeats(documents: DataFrame, kept: DataFrame, min_chars: int, min_copies: int, often: int) -> DataFrame:
+    """Places ``doc_id``, ``at`` of lines under ``min_chars`` characters that repeat earlier ones.
+
+    ``kept`` tells for repeated longer lines which copy stays; its place stands for
+    the line and its near copies where they are neighbours.
+    """
+    lines = F.transform(
+        F.split("text", "\n"),
+        lambda x, i: F.struct(
+            i.alias("at"), F.xxhash64(F.trim(x)).alias("line"), F.length(F.trim(x)).alias("size"), x.rlike(r"\S").alias("filled")
+        ),
+    )
+    filled = documents.select("doc_id", F.filter(lines, lambda x: x.filled).alias("lines"))
+    none = F.array(F.lit(None).cast(filled.schema["lines"].dataType.elementType))
+    both = F.zip_with("lines", F.concat(none, "lines"), lambda x, before: F.struct(x.alias("own"), before.alias("before")))
+    both = F.zip_with(
+        both, F.slice("lines", F.lit(2), F.size("lines")), lambda x, after: F.struct(x.own.alias("own"), x.before.alias("before"), after.alias("after"))
+    )
+    short = filled.select("doc_id", F.explode_outer(F.filter(both, lambda x: x.own.size < min_chars)).alias("x")).where("x is not null")
+    place = F.struct("doc_id", "at")
+    short = stored(short.select("doc_id", "x.own.at", "x.own.line", "x.own.size", "x.before", "x.after"), "lines")
+
+    def repeats(rows: DataFrame, keys: list[str], at_least: int) -> DataFrame:
+        """Rows whose keys are found often enough, without the first row of each."""
+        first = rows.groupBy(*keys).agg(F.min(place).alias("first"), F.count("*").alias("n")).where((F.col("n") > 1) & (F.col("n") >= at_least))
+        return rows.join(first.drop("n"), keys).where(place != F.col("first")).select("doc_id", "at")
+
+    sides = F.array(*(F.struct(F.lit(side).alias("side"), F.col(side).alias("next")) for side in ("before", "after")))
+    pairs = short.select("doc_id", "at", "line", "size", F.explode(sides).alias("x"))
+    pairs = pairs.where(F.col("size") + F.col("x.next.size") >= min_chars)
+    pairs = pairs.select("doc_id", "at", F.col("line").alias("own"), "x.side", F.col("x.next.line").alias("line"))
+    group = F.when(F.col("kept").isNotNull(), F.xxhash64("kept.doc_id", "kept.at"))
+    pairs = pairs.join(kept, "line", "left").withColumn("beside", F.coalesce(group, "line"))
+    alone = short.where(F.col("size") * 2 >= min_chars)
+    return repeats(pairs, ["own", "side", "beside"], min_copies).union(repeats(alone, ["line"], max(often, min_copies)))
+
+
 def segment_keys(content: Column, max_edits: int) -> list[Column]:
     """Hashes under which a line is found by lines of its own and of smaller lengths.
 

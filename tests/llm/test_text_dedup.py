@@ -100,6 +100,15 @@ def test_near_lines(documents):
     assert found[1].text == texts[0] and found[3].text is None and found[2].text == "short\nshort"
 
 
+def test_short_lines(documents):
+    long, near = "A passage that several documents share.", "A passage that several documents share!"
+    texts = [f"Yes.\n{long}\n\nRead on below.", f"{near}\nRead on below.\nYes.", "Read on below.\n\n\nYes.", "First short line\nSecond short line"]
+    texts += ["Other\nFirst short line\n\nSecond short line\n"] + [f"Text {i}\nAll rights reserved.\nNo." for i in range(10)]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(*texts)).collect()}
+    expected = [texts[0], "Yes.", texts[2], texts[3], "Other\n\n", texts[5]] + [f"Text {i}\nNo." for i in range(1, 10)]
+    assert found == dict(enumerate(expected, 1))
+
+
 def test_corpus_keeps_one_copy_of_a_line(documents, spark):
     shared = "This line stands in two documents of the collection."
     texts = [f"The first document begins here.\n{shared}", f"{shared}\nAnother text goes on with other words.", shared]
