@@ -1,8 +1,9 @@
 """Conversations rebuilt from the passages that messages quote.
 
-A reply repeats what it answers behind ``>`` marks, one per level.  A passage
-one level deep is the own text of the message that is answered, so equal hashes
-link the two.  Where a passage answers a deeper one, both are compared.
+A reply repeats what it answers behind ``>`` marks, one per level.  A quoted
+passage is the own text of an older message, whole or in part, so equal hashes
+of passages or of their paragraphs link the two.  Where several messages hold the
+same words, the deeper quote that a passage answers tells them apart.
 """
 
 from __future__ import annotations
@@ -24,20 +25,23 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     replies before it) and ``text`` without quoted lines.  Ordering by
     ``thread_id``, ``depth`` and ``message_id`` puts every message after the one it answers.
 
-    White space does not matter when passages are compared.  If several messages
-    hold a quoted passage, the one with the smallest id counts; a message that
-    quotes several replies to the latest of them.  Quotes of unknown messages are left out
-    without a link.  A null text stays null and links to nothing; rows that repeat a
-    ``message_id`` share one place.
+    White space does not matter when passages are compared.  A quoted passage belongs
+    to the message that holds it whole, or else its longest paragraph.  Among several, one
+    that answers the same deeper quote comes first, then the smallest id.  A message that quotes
+    several replies to the latest of them.  Deeper quotes count where no passage above
+    them is found, or only in messages that do not answer the same.  Quotes of unknown
+    messages are left out without a link.  A null text stays null and links to nothing;
+    rows that repeat a ``message_id`` share one place.
     """
     parsed = messages.select(
         F.col("message_id").cast("long").alias("message_id"), _lines(F.col("text")).alias("lines"), F.col("text").isNull().alias("no_text")
     )
-    passages = parsed.select("message_id", F.explode(_passages(F.col("lines"))).alias("passage")).select("message_id", "passage.*")
-    passages = stored(passages.where("level < 2"), "quotations")
+    passages = stored(_passages(parsed), "quotations")
     originals = passages.where("level = 0").groupBy("hash").agg(F.min("message_id").alias("original"))
-    links = join_spread(passages.where("level = 1"), originals, ["hash"], "message_id").where("original < message_id")
-    links = links.groupBy("message_id").agg(F.max("original").alias("reply_to"))
+    found = join_spread(passages.where("level > 0"), originals, ["hash"], "message_id").where("original < message_id")
+    best = F.max_by(F.struct(F.col("fit") > 0, -F.col("level"), "original"), F.struct("size", "fit", -F.col("original")))
+    found = found.groupBy("message_id", "run").agg(best.alias("best"))
+    links = found.groupBy("message_id").agg(F.max("best")["original"].alias("reply_to"))
     ids = parsed.select("message_id").distinct().join(links, "message_id", "left")
     places = _places(stored(ids, "quotations"))
 
@@ -59,32 +63,64 @@ def _lines(text: Column) -> Column:
     )
 
 
-def _passages(lines: Column) -> Column:
-    """Runs of lines of one level: ``level``, and a ``hash`` of the run and of the deeper run that it follows."""
-    filled = F.filter(lines, lambda x: F.trim(x.content) != "")
-    started = F.transform(
-        filled,
-        lambda x, i: F.concat(
-            F.when((i > 0) & (F.get(filled, i - 1).level == x.level), F.lit(" ")).otherwise(
-                F.concat(F.lit("\x01"), x.level.cast("string"), F.lit("\x02"))
-            ),
-            F.translate(x.content, "\x01\x02", "  "),
+def _passages(parsed: DataFrame) -> DataFrame:
+    """Hashes of the runs of lines of one level and of their paragraphs, with and without the deeper run that they follow.
+
+    ``run`` numbers the runs of a message and ``size`` is the length of the hashed words.
+    ``fit`` is 2 for a hash with the deeper run (or with none, if there is none), 1 for
+    a hash of the words alone if no deeper run could contradict it, and 0 otherwise.
+    A whole run is paired with each paragraph of the deeper one, a paragraph with the first
+    and last of them, so the number of hashes grows with the length of a message only.
+    """
+    # Outer generators, because for others the planner computes each array once more to leave out empty ones.
+    marked = F.transform(
+        "lines",
+        lambda x: F.when(F.trim(x.content) == "", "\x03").otherwise(
+            F.concat(
+                F.lit("\x01"),
+                x.level.cast("string"),
+                F.lit("\x02"),
+                F.translate(x.content, "\x01\x02\x03\x04", "    "),
+                F.lit("\x04"),
+                x.level.cast("string"),
+            )
         ),
     )
-    runs = F.transform(
-        F.filter(F.split(F.array_join(started, ""), "\x01"), lambda run: run != ""),
-        lambda run: F.struct(
-            F.substring_index(run, "\x02", 1).cast("int").alias("level"),
-            F.trim(F.regexp_replace(F.substring_index(run, "\x02", -1), r"\s+", " ")).alias("content"),
-        ),
+    joined = F.regexp_replace(F.array_join(marked, ""), "\x04(\\d+)(\x03*)\x01\\1\x02", "$2 ")
+    runs = parsed.select("message_id", F.filter(F.split(joined, "\x01"), lambda run: run.contains("\x02")).alias("runs"))
+    none = F.array(F.lit(None).cast("string"))
+    pairs = F.zip_with("runs", F.concat(none, "runs"), lambda run, before: F.struct(run.alias("run"), before.alias("before")))
+    runs = runs.select("message_id", F.posexplode_outer(pairs).alias("run", "x")).where("x.run is not null")
+
+    def level(run: str) -> Column:
+        return F.substring_index(run, "\x02", 1).cast("int")
+
+    def content(run: str) -> Column:
+        return F.substring_index(F.substring_index(run, "\x02", -1), "\x04", 1)
+
+    def parts(text: Column) -> Column:
+        """The whole text, and each paragraph."""
+        return F.array_distinct(F.transform(F.concat(F.array(text), F.split(text, "\x03+")), _words))
+
+    runs = runs.select(
+        "message_id",
+        "run",
+        level("x.run").alias("level"),
+        F.posexplode_outer(parts(content("x.run"))).alias("part", "words"),
+        F.when(level("x.before") == level("x.run") + 1, F.transform(parts(content("x.before")), F.md5)).alias("answered"),
     )
-
-    def hashed(run: Column, i: Column) -> Column:
-        before = F.get(runs, i - 1)
-        answered = F.when((i > 0) & (before.level == run.level + 1), before.content)
-        return F.struct(run.level.alias("level"), F.md5(F.concat_ws("\x01", run.content, answered)).alias("hash"))
-
-    return F.transform(runs, hashed)
+    runs = runs.select("message_id", "run", "level", "part", F.length("words").alias("size"), F.md5("words").alias("own"), "answered")
+    ends = F.array_distinct(F.array(F.get("answered", F.lit(0)), F.get("answered", F.lit(1)), F.element_at("answered", -1)))
+    ends = F.when(F.col("part") == 0, F.col("answered")).otherwise(ends)
+    ends = F.filter(F.coalesce(ends, F.array(F.lit(""))), lambda x: x.isNotNull())
+    alone = F.struct(F.col("own").alias("hash"), F.col("answered").isNull().cast("int").alias("fit"))
+    fitting = F.transform(ends, lambda x: F.struct(F.md5(F.concat("own", x)).alias("hash"), F.lit(2).alias("fit")))
+    return runs.select("message_id", "run", "level", "size", F.inline_outer(F.concat(F.array(alone), fitting)))
+
+
+def _words(text: Column) -> Column:
+    """Text with single spaces between its words."""
+    return F.trim(F.regexp_replace(F.translate(text, "\x03", " "), r"\s+", " "))
 
 
 def _places(ids: DataFrame) -> DataFrame:

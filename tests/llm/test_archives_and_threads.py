@@ -63,6 +63,28 @@ def test_conversations_from_quotes(spark):
     ]
 
 
+def test_partly_quoted_messages(spark):
+    # Made-up messages: 3 leaves out the deeper quote, 4 quotes one paragraph, 5 and 6 answer a missing
+    # and a blank message, 9 is told from 8 by the deeper quote, 11 quotes part of it.
+    rows = [
+        (1, "Shall we meet?\n\nI have the plans.\n\nAnn"),
+        (2, "> Shall we meet?\n>\n> I have the plans.\n>\n> Ann\nYes, at noon."),
+        (3, "> Yes, at noon.\nFine."),
+        (4, "> I have the plans.\nWhich ones?"),
+        (5, ">> Yes, at noon.\n> This one is lost.\nToo late."),
+        (6, ">> Which ones?\n>\nAll of them."),
+        (7, "Is it raining?"),
+        (8, "> Is it raining?\nNo."),
+        (9, "> Which ones?\nNo."),
+        (10, ">> Which ones?\n> No.\nWhy?"),
+        (11, ">> I have the plans.\n> Yes, at noon.\nGood."),
+        (12, ">> Is it raining?\n> All of them.\nWhat?"),
+    ]
+    found = quotations.link_quotations(spark.createDataFrame(rows, "message_id long, text string"))
+    links = {1: None, 2: 1, 3: 2, 4: 1, 5: 2, 6: 4, 7: None, 8: 7, 9: 4, 10: 9, 11: 2, 12: 7}
+    assert {r.message_id: r.reply_to for r in found.collect()} == links
+
+
 def test_mixture(spark):
     sizes = {"large": 900, "small": 100, None: 50}
     rows = [(i, "abcd" * 10, source) for source, n in sizes.items() for i in range(n)]
