@@ -7,10 +7,23 @@ store: ids, counts and digests in place of the texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hanok.llm import bpe, embedding_dedup, language_id, line_dedup, mixture, simhash, substring_dedup, top_k, warc
+from hanok.llm import (
+    bpe,
+    class_model,
+    embedding_dedup,
+    language_id,
+    line_dedup,
+    mixture,
+    resampling,
+    simhash,
+    source_audit,
+    substring_dedup,
+    top_k,
+    warc,
+)
 from hanok.sinks.storage import run_dir
 from hanok.sources.tables import read_table
 
@@ -89,3 +102,37 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         F.regexp_extract("refers_to", number, 1).cast("long").alias("refers_to"),
     )
+
+
+def document_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn towards those that resemble the benchmark's texts."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resampling.resample(documents, benchmark, percent=25)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a class model of nine tenths of them.
+
+    A document whose ``crc32(doc_id)`` leaves no remainder when divided by 10 is
+    held out: the model does not learn from it.
+    """
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+    def held_out() -> Column:
+        return F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+
+    model = class_model.fit(documents.where(~held_out()))
+    return class_model.score(documents, model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the vocabularies of a language's sources are apart, and which terms set each source off."""
+    return source_audit.divergence(read_table(spark, data_dir, "documents"), min_docs=10, top=10)
