@@ -27,11 +27,15 @@ def _col(c: str | Column) -> Column:
 def one_json_value(c: str | Column) -> Column:
     """Whether text is one complete JSON value with nothing after it.
 
-    Spark's JSON parsers stop at the end of the first value; as the only
-    element of an array, the text has to end there.
+    Spark's JSON parsers stop at the end of the first value, so the text is put
+    into an array.  There it has to be the only element, and an element put
+    after it has to be the second; text that closes the array by itself hides
+    the added element and fails.
     """
-    length = F.json_array_length(F.concat(F.lit("["), _col(c), F.lit("]")))
-    return F.coalesce(length == 1, F.lit(False))
+    c = _col(c)
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False))
 
 
 def lenient_int(c: str | Column) -> Column:

@@ -150,9 +150,13 @@ def answer_requests(requests: DataFrame, scan: DataFrame, last_day=None) -> Data
     ``last_day`` bounds the open interval of the newest run; by default it
     is the day of the latest request (one scalar aggregate).
     """
+    contents = run_contents(scan)
+    return count_matches(requests_with_runs(requests, contents, last_day), contents)
+
+
+def requests_with_runs(requests: DataFrame, runs: DataFrame, last_day=None) -> DataFrame:
+    """Parsed requests with the run current at each; ``runs`` tells ``published_at`` of every ``run_id``."""
     parsed = parse_requests(requests)
     if last_day is None:
         last_day = parsed.agg(F.max(F.to_date("received_at"))).first()[0]
-    contents = run_contents(scan)
-    with_runs = assign_runs(parsed, run_intervals(contents), last_day)
-    return count_matches(with_runs, contents)
+    return assign_runs(parsed, run_intervals(runs), last_day)

@@ -56,9 +56,12 @@ def prediction_residual_by_usage(spark: SparkSession, data_dir: str) -> DataFram
     return dashboard.prediction_residual_by_usage(scanned(spark, data_dir))
 
 
-def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export prediction records as JSON Lines with every key present and explicit nulls."""
-    out = run_dir(spark, "json_export")
+def json_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Export prediction records as JSON Lines with every key present and explicit nulls.
+
+    The files replace those of an earlier run under ``out`` (by default a fresh folder).
+    """
+    out = out or run_dir(spark, "json_export")
     scan = scanned(spark, data_dir)
     lines = scan.select("record_id", prediction_json(scan).alias("line"))
     parquet_overwrite(lines, f"{out}/lines")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,12 +11,13 @@ from pyspark.sql import types as T
 from hanok.operators import cleaning, feed, messages, summaries
 from hanok.plans.sql import TYPED_CTE, summary_select, typed_select
 from hanok.schema import CLEAN_COLUMNS, CLEAN_RECORD, RAW_FIELDS
-from hanok.sinks.files import parquet_overwrite, read_clean_table, store_clean_table
+from hanok.sinks.files import parquet_overwrite, read_clean_table, read_if_exists, store_clean_table
+from hanok.sinks.feed_state import feed_state
 from hanok.sinks.messages import publish
-from hanok.sinks.storage import run_dir
-from hanok.sinks.upsert import read_if_exists, upsert
+from hanok.sinks.storage import remove_run_dir, run_dir
 from hanok.sources import feed as feed_source
 from hanok.sources import messages as message_source
+from hanok.sources.paged_feed import fetch_feed_pages
 from hanok.sources.tables import deal_records, read_table
 from hanok.sources.xml import xml_feed_scan as _xml_scan
 
@@ -49,24 +52,24 @@ def feed_page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_snapshots(rows: DataFrame, state_path: str) -> DataFrame:
-    """Upsert fetched record rows into the current-state table at ``state_path``.
+    """Take fetched record rows into the current-state table at ``state_path`` and return that table.
 
     Fetches already listed in the applied log are skipped; the others are
-    merged (newest fetch wins per ``row_id``) and then logged, so running the
-    job again changes nothing, and pages of a known snapshot that land later
-    are still taken in.  The state is
-    partitioned by ranges of feed positions, so a snapshot rewrites only
-    the ranges it fetched.
+    added as changes (the newest fetch of a ``row_id`` counts) and then logged.
+    So running the job again changes nothing, pages of a known snapshot that
+    land later are still taken in, and a run that stops halfway is made good by the next.
     """
     spark = rows.sparkSession
     log_path = f"{state_path}/_applied"
     applied = read_if_exists(spark, log_path)
     if applied is not None:
         rows = rows.join(applied.select("page_id"), "page_id", "left_anti")
-    upsert(feed.state_rows(rows), f"{state_path}/records", ("row_id",), feed.latest_fetch_order(), "part")
+    table = feed_state(f"{state_path}/records")
+    table.append(feed.state_rows(rows), table.last_batch(spark) + 1)
     new = rows.select("snapshot_id", "page_id").distinct().withColumn("applied_at", F.current_timestamp())
     new.write.mode("append").parquet(log_path)
-    return spark.read.parquet(f"{state_path}/records")
+    table.compact(spark, every=8)
+    return table.current(spark)
 
 
 def current_records(spark: SparkSession, data_dir: str, state_path: str) -> DataFrame:
@@ -106,6 +109,49 @@ def feed_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_ingest(spark, data_dir, run_dir(spark, "feed_ingest_summary"))
 
 
+def refresh_from_feed(
+    spark: SparkSession,
+    base_url: str,
+    end: int,
+    out: str,
+    service_key: str = "",
+    start: int = 1,
+    page_size: int = PAGE_SIZE,
+    retries: int = 3,
+    topic: str | None = None,
+    topic_format: str = "parquet",
+    topic_options: dict | None = None,
+) -> DataFrame:
+    """The scheduled refresh: fetch feed positions ``start``..``end``, then replace the tables under ``out``.
+
+    * ``feed_pages.parquet``: the pages as served, which ``feed_ingest`` reads with ``out`` as its data folder;
+    * ``clean_transactions``: the records of these pages, cleaned, by filing year;
+    * ``price_by_usage``: their price summary.
+
+    Each page also goes out as a message, to ``topic`` or to the folder ``out/topic``.
+    Pages are fetched to a folder of this run first.  A page that still fails
+    after its retries fails the run before any table has changed.  Returns one
+    row per page: the requested positions, its records and how many of them the cleaned table holds.
+    """
+    fetched = run_dir(spark, "refresh_from_feed")
+    pages = fetch_feed_pages(spark, base_url, end, time.time_ns() // 1_000_000, service_key, start, page_size, retries)
+    pages.write.parquet(fetched)
+    parquet_overwrite(spark.read.parquet(fetched), f"{out}/feed_pages.parquet")
+    remove_run_dir(spark, fetched)
+
+    landed = feed_source.classify_pages(read_table(spark, out, "feed_pages"))
+    rows = feed_source.envelope_rows(landed).select("row_id", *RAW_FIELDS)
+    store_clean_table(cleaning.clean_transactions(rows), f"{out}/clean_transactions")
+    clean = read_clean_table(spark, f"{out}/clean_transactions")
+    parquet_overwrite(summaries.price_by_usage(clean), f"{out}/price_by_usage")
+    publish(messages.feed_message_publish(landed), topic or f"{out}/topic", topic_format, topic_options)
+
+    first = (F.floor((F.col("row_id") - (start - 1)) / page_size) * page_size + start).alias("start_index")
+    kept = clean.groupBy(first).agg(F.count("*").cast("int").alias("cleaned"))
+    counted = landed.select("start_index", "end_index", F.size("_rows").alias("records")).join(kept, "start_index", "left")
+    return counted.withColumn("cleaned", F.coalesce("cleaned", F.lit(0)))
+
+
 def feed_message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each successful fetch, unchanged, as one keyless message (to a file sink here)."""
     out = run_dir(spark, "feed_message_publish")
@@ -165,9 +211,12 @@ def xml_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def xml_year_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the XML feed per requested year and store it by year, replacing only the years read."""
-    out = run_dir(spark, "xml_year_ingest")
+def xml_year_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Clean the XML feed per requested year and store it by year under ``out``, replacing only the years read.
+
+    Returns the whole stored table, years of earlier runs included.  By default ``out`` is a fresh folder.
+    """
+    out = out or run_dir(spark, "xml_year_ingest")
     cleaned_years = xml_cleaned(spark, data_dir)
     parquet_overwrite(cleaned_years, f"{out}/clean_by_year", ("year",), True)
     # The written schema keeps the year as text when it is read back from the folder names.
@@ -247,14 +296,14 @@ c AS (SELECT row_id, snapshot_id, previous_snapshot_id,
   FROM l WHERE previous_snapshot_id IS NOT NULL)
 SELECT * FROM c WHERE len(changed) > 0"""
 
-_FEED_CLEAN_WITH = f"""{_MERGE_WITH},
+FEED_CLEAN_WITH = f"""{_MERGE_WITH},
 ftyped AS ({typed_select('merged')}),
 fdedup AS (SELECT * FROM ftyped QUALIFY row_number() OVER (PARTITION BY BLDG_NM, CTRT_DAY ORDER BY row_id) = 1),
 fclean AS (SELECT * FROM fdedup WHERE FLR IS NOT NULL AND FLR <> -1 AND BLDG_NM IS NOT NULL)"""
 
-FEED_INGEST_SUMMARY_SQL = f"{_FEED_CLEAN_WITH} {summary_select('BLDG_USG')} FROM fclean GROUP BY BLDG_USG"
+FEED_INGEST_SUMMARY_SQL = f"{FEED_CLEAN_WITH} {summary_select('BLDG_USG')} FROM fclean GROUP BY BLDG_USG"
 
-CLEAN_TABLE_YEAR_OVERWRITE_SQL = f"""{_FEED_CLEAN_WITH},
+CLEAN_TABLE_YEAR_OVERWRITE_SQL = f"""{FEED_CLEAN_WITH},
 {TYPED_CTE},
 dedup AS (SELECT * FROM typed QUALIFY row_number() OVER (PARTITION BY BLDG_NM, CTRT_DAY ORDER BY row_id) = 1),
 clean AS (SELECT * FROM dedup WHERE FLR IS NOT NULL AND FLR <> -1 AND BLDG_NM IS NOT NULL)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hanok.operators import cleaning, quality
+from hanok.operators import cleaning, names, quality
 from hanok.plans.sql import TYPED_CTE, day_rule, float_rule, int_rule
 from hanok.schema import RAW_FIELDS
 from hanok.sinks.files import parquet_overwrite
@@ -38,6 +38,20 @@ def duplicate_sale_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_sale_report(typed)
 
 
+def building_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Building names that the feed spells in several ways, and the days on which that splits sales."""
+    return names.building_name_variants(deal_records(spark, data_dir))
+
+
+BUILDING_NAME_VARIANTS_SQL = f"""WITH {TYPED_CTE},
+named AS (SELECT trim(nfc_normalize(BLDG_NM), ' ') AS name, BLDG_NM, CTRT_DAY FROM typed WHERE BLDG_NM IS NOT NULL),
+days AS (SELECT name, CTRT_DAY FROM named WHERE CTRT_DAY IS NOT NULL
+         GROUP BY ALL HAVING count(DISTINCT BLDG_NM) > 1)
+SELECT name, count(DISTINCT BLDG_NM) AS spellings, count(*) AS records,
+       (SELECT count(*) FROM days WHERE days.name = named.name) AS split_days
+FROM named WHERE name <> '' GROUP BY name HAVING count(DISTINCT BLDG_NM) > 1"""
+
+
 _CHECKS = {
     "RCPT_YR": int_rule("RCPT_YR"),
     "CTRT_DAY": day_rule("CTRT_DAY"),

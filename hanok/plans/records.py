@@ -59,13 +59,13 @@ def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 DEDUP_TRANSACTIONS_SQL = f"WITH {TYPED_CTE},\n{DEDUP_CTE} SELECT * FROM dedup"
 
 
-def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_transactions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Clean the landed records and store them partitioned by filing year.
 
-    The stored table replaces earlier output at its location; the returned
-    DataFrame reads the stored table back.
+    The stored table replaces the one that an earlier run left under ``out``
+    (by default a fresh folder); the returned DataFrame reads it back.
     """
-    path = f"{run_dir(spark, 'clean_transactions')}/clean_transactions"
+    path = f"{out or run_dir(spark, 'clean_transactions')}/clean_transactions"
     store_clean_table(cleaned(spark, data_dir), path)
     return read_clean_table(spark, path)
 

@@ -50,8 +50,34 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def remove_run_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder that ``run_dir`` named in this process, once nothing reads it any more."""
     _made.remove(path)
+    folder, store = _folder(spark, path)
+    store.delete(folder, True)
+
+
+def _folder(spark: SparkSession, path: str):
+    """A path on whatever storage it names, with that storage's file system."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def claim(spark: SparkSession, path: str) -> None:
+    """Remember a folder as made by this process, unless it is there already."""
+    folder, store = _folder(spark, path)
+    if not store.exists(folder):
+        _made.add(path)
+
+
+def remove_if_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process made; leave any other alone."""
+    if path in _made:
+        remove_run_dir(spark, path)
+
+
+def finished_folders(spark: SparkSession, prefix: str) -> list[int]:
+    """The numbers that follow ``prefix`` in the names of folders whose write has finished."""
+    pattern, store = _folder(spark, f"{prefix}*/_SUCCESS")
+    names = [found.getPath().getParent().getName() for found in store.globStatus(pattern) or []]
+    return sorted(int(name.rpartition("=")[2]) for name in names)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

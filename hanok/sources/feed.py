@@ -20,18 +20,20 @@ def envelope_records(body: Column) -> Column:
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:
-    """Add ``_rows`` (the record array), ``valid`` and a ``reason`` for invalid fetches."""
-    rows = envelope_records(F.col("body"))
+    """Add ``_rows`` (the record array), ``valid`` and a ``reason`` for invalid fetches.
+
+    Only bodies without a record array are looked at again, to tell why.
+    """
     is_json = F.json_object_keys("body").isNotNull() & one_json_value("body")
     reason = (
         F.when(F.col("http_status") != 200, F.concat(F.lit("status "), F.col("http_status").cast("string")))
+        .when(F.col("_rows").isNotNull(), F.lit(None))
         .when(F.col("body").isNull(), F.lit("no body"))
-        .when(~is_json, F.lit("not JSON"))
-        .when(rows.isNull(), F.lit("no record array"))
-    )
-    return pages.withColumn("_rows", rows).withColumn("reason", reason).withColumn(
-        "valid", F.col("reason").isNull()
+        .when(is_json, F.lit("no record array"))
+        .otherwise(F.lit("not JSON"))
     )
+    parsed = pages.withColumn("_rows", envelope_records(F.col("body")))
+    return parsed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
 def quarantine(classified: DataFrame) -> DataFrame:

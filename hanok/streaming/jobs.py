@@ -1,30 +1,52 @@
 """Streaming jobs built on ``foreachBatch``.
 
-Each job lands or merges one micro-batch with the batch operators of this
-package.  Outputs keyed by the micro-batch id are replaced on replay, keyed
-upserts are idempotent, and per-snapshot results are recomputed from
-everything landed for the snapshots a batch touched.
+Each job lands one micro-batch with the batch operators of this package.
+Outputs keyed by the micro-batch id are replaced on replay, keyed tables take
+only the keys that a batch changes, and per-snapshot results are recomputed
+from everything landed for the snapshots a batch touched.
+
+Cleaning keeps the earliest record of each building and contract day in
+Spark's streaming state, so a batch reads and writes no other keys.  The number
+of state partitions is ``spark.sql.shuffle.partitions`` at a job's first start.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from hanok.functions import format_price
 from hanok.operators import cleaning, feed, lookup, model, summaries
-from hanok.schema import CLEAN_COLUMNS
+from hanok.schema import CLEAN_RECORD, RAW_FIELDS
 from hanok.sinks import storage
-from hanok.sinks.upsert import read_if_exists, replace_partitions, upsert
+from hanok.sinks.changes import ChangeTable
+from hanok.sinks.feed_state import feed_state
+from hanok.sinks.files import read_if_exists, replace_partitions
 from hanok.sources import feed as feed_source
 from hanok.sources import messages as message_source
 
 BATCH = "_batch"
-# Hash buckets of the (building, day) survivor table; an upsert rewrites the buckets a batch touches.
-KEY_BUCKETS = 64
+# Batches of changes that readers of a keyed table merge before a new base is written.
+COMPACT_EVERY = 20
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# The cleaned record of a topic, with its place in the topic instead of a feed position.
+TOPIC_ORDER = ("timestamp", "partition", "offset", "pos")
+TOPIC_RECORD = T.StructType(
+    [
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+        *CLEAN_RECORD.fields[1:],
+        T.StructField("rejected", T.StringType()),
+    ]
+)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -44,14 +66,24 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     return None if df is None else df.drop(BATCH)
 
 
-def _start(stream: DataFrame, fn, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
-    return (
-        stream.writeStream.queryName(name)
-        .foreachBatch(fn)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+def _start(stream: DataFrame, fn, checkpoint: str, trigger: dict, name: str, mode: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.queryName(name).outputMode(mode).foreachBatch(fn)
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def _start_stateful(stream: DataFrame, fn, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
+    """Start a query that keeps its state in RocksDB, on disk, unless the session names another store.
+
+    A query takes the setting over when it starts, so the session's own is put back.
+    """
+    conf = stream.sparkSession.conf
+    if STATE_STORE in conf.getAll:
+        return _start(stream, fn, checkpoint, trigger, name, "update")
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return _start(stream, fn, checkpoint, trigger, name, "update")
+    finally:
+        conf.unset(STATE_STORE)
 
 
 def consume_messages(stream: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
@@ -77,95 +109,107 @@ def ingest_feed_pages(stream: DataFrame, out: str, checkpoint: str, trigger: dic
 
 
 def upsert_feed_state(stream: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Keep ``out/records``, the current record per feed position, merged from every micro-batch.
+    """Keep the current record of every feed position (read it with ``feed_state(f"{out}/records")``).
 
     The newest fetch wins by (snapshot, fetch time, page), whatever order the
     fetches arrive in, so a late older fetch never replaces a newer one.
     """
+    table = feed_state(f"{out}/records")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = feed_source.envelope_rows(feed_source.classify_pages(df), ("page_id", "snapshot_id", "fetched_at"))
-        upsert(feed.state_rows(rows), f"{out}/records", ("row_id",), feed.latest_fetch_order(), "part")
+        table.append(feed.state_rows(rows), batch_id)
+        table.compact(df.sparkSession, COMPACT_EVERY)
 
     return _start(stream, batch, checkpoint, trigger, "upsert_feed_state")
 
 
-def _key_bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("BLDG_NM", "CTRT_DAY"), F.lit(buckets)).cast("int").alias("bucket")
+def new_survivors(typed: DataFrame, order: Sequence[str], keys: Sequence[str] = cleaning.DEDUP_KEYS) -> DataFrame:
+    """Of a stream of typed records, those that a batch makes the earliest of their key.
 
+    The earliest record per key under ``order`` is a streaming minimum: combined
+    within each task before the shuffle, then with the state.  Each record
+    carries the time of its batch, so a key whose earliest record is an old
+    one gives no row, also when copies of that record arrive again.
+    """
+    rest = [c for c in typed.columns if c not in (*keys, *order)]
+    arriving = typed.withColumn("_arrived", F.current_timestamp())
+    earliest = arriving.groupBy(*keys).agg(F.min(F.struct(*order, *rest, "_arrived")).alias("_first"))
+    changed = earliest.where(F.col("_first._arrived") == F.current_timestamp())
+    return changed.select(*keys, "_first.*").drop("_arrived")
 
-def _merge_survivors(df: DataFrame, out: str, buckets: int = KEY_BUCKETS) -> DataFrame:
-    """Upsert a batch's typed records into the survivor table keyed by (building, day).
 
-    The lowest ``row_id`` of a key wins, so a survivor can be replaced by an
-    earlier record that arrives later.  Returns the touched buckets' survivors.
-    """
-    typed = cleaning.cast_numeric_columns(df).withColumn("bucket", _key_bucket(buckets))
-    return upsert(typed, f"{out}/survivors", cleaning.DEDUP_KEYS, [F.col("row_id").asc()], "bucket")
+# What cleaning leaves out after the dedup, as a condition on stored records.
+KEPT = f"FLR <> {cleaning.EXCLUDED_FLOOR} AND BLDG_NM IS NOT NULL"
 
 
-def _clean_of(survivors: DataFrame) -> DataFrame:
-    return cleaning.filter_named_buildings(cleaning.filter_floor(survivors))
+def clean_table(out: str) -> ChangeTable:
+    """The cleaned records that ``clean_records`` and ``usage_summary`` keep under ``out``, by filing year."""
+    return ChangeTable(f"{out}/clean", CLEAN_RECORD, cleaning.DEDUP_KEYS, "RCPT_YR", keep=KEPT)
 
 
-def clean_records(
-    stream: DataFrame, out: str, checkpoint: str, trigger: dict, buckets: int = KEY_BUCKETS
-) -> StreamingQuery:
-    """Keep ``out/clean`` equal to the batch cleaning of every record landed so far.
+def topic_table(out: str) -> ChangeTable:
+    """The cleaned records that ``ingest_topic`` keeps under ``out``, by filing year."""
+    keys = (*cleaning.DEDUP_KEYS, "rejected")
+    return ChangeTable(f"{out}/clean", TOPIC_RECORD, keys, "RCPT_YR", keep=f"rejected IS NULL AND {KEPT}")
 
-    Survivors per (building, day) live in ``out/survivors``, hashed into
-    ``buckets`` partitions (fixed for the life of the table; more buckets
-    mean less rewritten per small batch); after each batch the touched
-    buckets of the cleaned table are rewritten from them, which replaces or
-    removes rows stored earlier for the same key.
+
+def clean_records(stream: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Keep ``clean_table(out)`` equal to the batch cleaning of every record landed so far.
+
+    A batch writes only the keys whose earliest record it changes; such a row
+    replaces the one stored for its key, or removes it if cleaning leaves the new one out.
     """
+    table = clean_table(out)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        merged = _merge_survivors(df, out, buckets)
-        replace_partitions(_clean_of(merged), f"{out}/clean", "bucket", merged)
+        table.append(df, batch_id)
+        table.compact(df.sparkSession, COMPACT_EVERY)
 
-    return _start(stream, batch, checkpoint, trigger, "clean_records")
+    survivors = new_survivors(cleaning.cast_numeric_columns(stream), ("row_id",))
+    return _start_stateful(survivors, batch, checkpoint, trigger, "clean_records")
 
 
-def usage_summary(
-    stream: DataFrame, out: str, checkpoint: str, trigger: dict, buckets: int = KEY_BUCKETS
-) -> StreamingQuery:
-    """Emit the price summary per building use after every micro-batch (``out/summary``).
-
-    Per key bucket, partial sums (deals, priced deals, sum, min, max) are kept
-    in ``out/partials``; a batch recomputes only its touched buckets and then
-    folds the small partials table into the summary.
-    """
+def usage_summary(stream: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Clean records as ``clean_records`` does and store the price summary per building use after every batch."""
+    table = clean_table(out)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        merged = _merge_survivors(df, out, buckets)
-        partials = _clean_of(merged).groupBy("bucket", "BLDG_USG").agg(
-            F.count(F.lit(1)).alias("deals"),
-            F.count("THING_AMT").alias("priced"),
-            F.sum("THING_AMT").alias("total"),
-            F.min("THING_AMT").alias("min_price"),
-            F.max("THING_AMT").alias("max_price"),
-        )
-        replace_partitions(partials, f"{out}/partials", "bucket", merged)
-        summary = summary_from_partials(df.sparkSession.read.parquet(f"{out}/partials"))
+        table.append(df, batch_id)
+        table.compact(df.sparkSession, COMPACT_EVERY)
+        summary = summaries.price_by_usage(table.current(df.sparkSession))
         summary.write.mode("overwrite").parquet(f"{out}/summary")
 
-    return _start(stream, batch, checkpoint, trigger, "usage_summary")
+    survivors = new_survivors(cleaning.cast_numeric_columns(stream), ("row_id",))
+    return _start_stateful(survivors, batch, checkpoint, trigger, "usage_summary")
 
 
-def summary_from_partials(partials: DataFrame) -> DataFrame:
-    """Fold per-bucket partial sums into min, max and formatted mean price per building use."""
-    agg = partials.groupBy("BLDG_USG").agg(
-        F.sum("deals").alias("deals"),
-        F.sum("priced").alias("priced"),
-        F.sum("total").alias("total"),
-        F.min("min_price").alias("min_price"),
-        F.max("max_price").alias("max_price"),
-    )
-    mean = F.when(F.col("priced") > 0, F.col("total").cast("double") / F.col("priced"))
-    return agg.where(F.col("deals") > 0).select(
-        "BLDG_USG", F.col("min_price").cast("int"), F.col("max_price").cast("int"), format_price(mean).alias("avg_price")
-    )
+def ingest_topic(stream: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Keep ``topic_table(out)`` equal to the cleaning of all messages at once, in whatever order they arrive.
+
+    Of the records of a building and contract day the one sent first counts, by
+    (timestamp, partition, offset, position in the message), so a copy that a
+    producer sends again changes nothing.  Invalid messages go to
+    ``out/quarantine``; each passes the state as a key of its own, which lets one
+    query read the topic once for both outputs.
+    """
+    table = topic_table(out)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        table.append(df, batch_id)
+        invalid = table.batch_rows(df.sparkSession, batch_id).where("rejected IS NOT NULL")
+        topic = F.substring_index("rejected", "/", 1).alias("topic")
+        write_batch(invalid.select(topic, "partition", "offset", "timestamp"), f"{out}/quarantine", batch_id)
+        table.compact(df.sparkSession, COMPACT_EVERY)
+
+    messages = message_source.classify_messages(stream)
+    rejected = F.when(~F.col("valid"), F.format_string("%s/%d/%d", "topic", "partition", "offset")).alias("rejected")
+    records = messages.select(*TOPIC_ORDER[:3], rejected, F.posexplode_outer("_rows").alias("pos", "_rec"))
+    records = records.where("pos IS NOT NULL OR rejected IS NOT NULL")
+    records = records.select(*TOPIC_ORDER, "rejected", *[F.col(f"_rec.{f}").alias(f) for f in RAW_FIELDS])
+    typed = records.withColumns(cleaning.typed_columns())
+    survivors = new_survivors(typed, TOPIC_ORDER, (*cleaning.DEDUP_KEYS, "rejected"))
+    return _start_stateful(survivors, batch, checkpoint, trigger, "ingest_topic")
 
 
 def _land_snapshot_rows(df: DataFrame, out: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
@@ -219,23 +263,47 @@ def model_refresh(stream: DataFrame, out: str, checkpoint: str, trigger: dict) -
     return _start(stream, batch, checkpoint, trigger, "model_refresh")
 
 
-def answer_lookups(
-    stream: DataFrame, predictions: Callable[[], DataFrame], out: str, checkpoint: str, trigger: dict
-) -> StreamingQuery:
-    """Answer requests as they arrive against the published runs.
+def run_tables(out: str) -> tuple[ChangeTable, ChangeTable]:
+    """What ``count_runs`` keeps under ``out``: the published runs, and per run its records by year and building name."""
+    run = [T.StructField("run_id", T.LongType()), T.StructField("published_at", T.TimestampType())]
+    counted = [T.StructField("year", T.StringType()), T.StructField("BLDG_NM", T.StringType()), T.StructField("_n", T.LongType())]
+    runs = ChangeTable(f"{out}/runs", T.StructType([*run, T.StructField("part", T.IntegerType())]), ("run_id", "published_at"), "part")
+    contents = ChangeTable(f"{out}/contents", T.StructType([*run, *counted]), ("run_id", "published_at", "year", "BLDG_NM"), "run_id")
+    return runs, contents
+
+
+def count_runs(stream: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Count the typed records of prediction runs as they are published, for ``answer_lookups`` to read.
+
+    The counts are Spark's streaming state; a batch writes those of the runs it holds.
+    """
+    runs, contents = run_tables(out)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        contents.append(df, batch_id)
+        published = contents.batch_rows(spark, batch_id).select("run_id", "published_at").distinct()
+        runs.append(published.withColumn("part", F.lit(0)), batch_id)
+        for table in (runs, contents):
+            table.compact(spark, COMPACT_EVERY)
+
+    return _start_stateful(lookup.run_contents(stream), batch, checkpoint, trigger, "count_runs")
+
+
+def answer_lookups(stream: DataFrame, counted: str, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Answer requests as they arrive against the runs that ``count_runs`` keeps under ``counted``.
 
-    ``predictions`` opens the table of published records; it is called for
-    every batch, so runs published after the start are seen.
     Each request is answered against the run current at its own
     ``received_at``; there is no watermark, so no request is dropped as late.
+    A batch reads the list of runs and the counts of those that its requests need.
     """
+    runs, contents = run_tables(counted)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(lookup.answer_requests(df, predictions()), f"{out}/answers", batch_id)
+        spark = df.sparkSession
+        asked = storage.checkpoint(lookup.requests_with_runs(df, runs.current(spark)))
+        needed = [r.run_id for r in asked.where("run_id IS NOT NULL").select("run_id").distinct().collect()]
+        found = contents.current(spark).where(F.col("run_id").isin(needed))
+        write_batch(lookup.count_matches(asked, found), f"{out}/answers", batch_id)
 
     return _start(stream, batch, checkpoint, trigger, "answer_lookups")
-
-
-def read_clean(spark: SparkSession, out: str) -> DataFrame | None:
-    df = read_if_exists(spark, f"{out}/clean")
-    return None if df is None else df.select(*CLEAN_COLUMNS)
