@@ -5,18 +5,46 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from hanok.functions.columns import lenient_int, one_json_value, parse_contract_date
+from hanok.operators.lookup import parse_requests
+from hanok.operators.messages import feed_message_publish
 from hanok.operators.model import solve
 from hanok.operators.summaries import late_filing_report
 from hanok.plans.feed import apply_snapshots
 from hanok.schema import RAW_FIELDS
+from hanok.sinks.files import variant_table_from_text
+from hanok.sources.feed import classify_pages
+from hanok.sources.messages import classify_messages
 from hanok.sources.predictions import json_records_scan
 
 
+# Text that closes a bracket put before it, so that a parser stops before the junk.
+CLOSING = ['{"a":1}] junk', '{"a":1},0] junk', '{"a":1}]', '{"a":1},0]', '{"a":1},0,0] junk']
+
+
+def test_text_that_closes_brackets_is_rejected_by_every_reader(spark, tmp_path):
+    envelope = '{"tbLnOpendataRtmsV":{"row":[{"BLDG_NM":"A"}]}}'
+    for text in (f"{envelope}] junk", f"{envelope},0] junk"):
+        body = spark.createDataFrame([(1, 1, 1, 200, text)], "page_id long, snapshot_id long, start_index long, http_status int, body string")
+        page = classify_pages(body).first()
+        assert (page["valid"], page["reason"]) == (False, "not JSON")
+        assert feed_message_publish(body).count() == 0
+        assert not classify_messages(body.select(F.encode("body", "UTF-8").alias("value"))).first()["valid"]
+    for text in ('{"year":"2020"}] junk', '{"year":"2020"},0] junk'):
+        request = spark.createDataFrame([(1, None, text)], "request_id long, received_at timestamp, message string")
+        assert parse_requests(request).first()["kind"] == "rejected"
+        counts = variant_table_from_text(request, "message", "strict_input", str(tmp_path / "variant"))
+        assert tuple(counts.first()) == (0, 1)
+    record = spark.createDataFrame([('{"RCPT_YR":2020}] junk',), ('{"RCPT_YR":2020},0] junk',)], "record string")
+    assert [r["RCPT_YR"] for r in json_records_scan(record).collect()] == [None, None]
+
+
 def test_trailing_text_is_rejected(spark):
-    texts = ['{"a":1}', ' {"a":1}\n', '{"a":1} junk', '{"a":1},{"a":2}', '{"a":', "", None, '{"a":"]"}']
+    good = ['{"a":1}', ' {"a":1}\n', '{"a":"]"}', '{"a":[1,{"b":"],0]"}]}']
+    bad = ['{"a":1} junk', '{"a":1},{"a":2}', '{"a":', "", None, *CLOSING]
+    texts = good + bad
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
     found = [r[0] for r in rows.orderBy("i").select(one_json_value("t")).collect()]
-    assert found == [True, True, False, False, False, False, False, True]
+    assert found == [True] * len(good) + [False] * len(bad)
     numbers = spark.createDataFrame([("12\n", "20240101\n"), ("12", "20240101")], "n string, d string")
     assert [tuple(r) for r in numbers.select(lenient_int("n"), parse_contract_date("d")).collect()] == [
         (None, None),
