@@ -1,11 +1,14 @@
 """Removal of lines that nearly repeat earlier lines of a collection.
 
-Two lines within ``max_edits`` edits of each other share at least one of
-``max_edits + 1`` consecutive segments, shifted by a few characters at most.
-Segments of every line length are indexed by hash; each line looks itself up
-under its own and slightly smaller lengths; and lines that meet are compared by
-their edit distance.  Lines too short for that are compared as they are, together
-with the line beside them, because short sentences also repeat by chance.
+Two lines within ``k`` edits of each other share at least one of ``k + 1``
+consecutive segments, shifted by a few characters at most.  Every distinct line
+is filed under the hashes of its own segments and looks itself up under those
+of its own and slightly smaller lengths; lines that meet are compared by their
+edit distance.
+
+How many edits are allowed follows from a line's length.  Lines too short for
+any are compared as they are, together with the line beside them, because very
+short sentences also repeat by chance.
 """
 
 from __future__ import annotations
@@ -14,11 +17,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hanok.llm.tables import comparison_blocks, each_block, own_pairs, stored
+from hanok.llm.tables import comparison_blocks, discard, each_block, join_spread, own_pairs, stored
+from hanok.llm.words import BASES, mix, range_hashes
 
 #: Lines of one index entry compared in a task at a time.
 BLOCK_ROWS = 256
@@ -26,58 +30,57 @@ BLOCK_ROWS = 256
 #: Characters of the lines whose pairs are compared by one set of array operations.
 PAIR_CHARS = 2_000_000
 
-LINKS = pa.schema([("line", pa.int64()), ("other", pa.int64())])
+EARLIER = pa.schema([("line", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32()), ("other", pa.int64())])
 
 
 def remove_repeated_lines(
-    documents: DataFrame, max_edits: int = 2, min_chars: int = 25, min_copies: int = 2, often: int = 10, keep: Sequence[str] = ()
+    documents: DataFrame, max_edits: int = 2, chars_per_edit: int = 12, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Remove each line that lies within ``max_edits`` edits of an earlier one.
+    """Remove each line that nearly repeats an earlier one.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the
-    same document.  Lines are compared without surrounding white space; those
-    found fewer than ``min_copies`` times, near copies included, always stay.
-    Lines are judged on the input, not on what is left.
-
-    A line with fewer than ``min_chars`` characters goes only if an equal one came
-    earlier, and either both stand beside the same line (or near copies of it), with
-    ``min_chars`` characters in the two lines together, or the line has half of
-    ``min_chars`` and is found ``often`` times.  Blank lines stay.
+    same document.  Lines are compared without the spaces around them, and judged
+    on the input, not on what is left.  Two lines are near if one becomes the
+    other by at most one edit for each ``chars_per_edit`` characters of the
+    shorter line, and by ``max_edits`` in all.  A line with fewer than
+    ``chars_per_edit`` characters goes only if an equal one came earlier beside the
+    same line (or a near copy of it) and the two lines together have that many.  Blank lines stay.
 
     Returns ``doc_id``, ``n_lines``, ``n_removed`` and ``text`` (the remaining
     lines; null stays null).  Each row gives one row, with the columns in ``keep``
     carried along.  ``doc_id`` is taken to identify a document: line numbers
-    found for an id hold for all its rows.
+    found for an id hold for all its rows.  Documents without an id keep all lines.
     """
-    if not 0 <= max_edits < min_chars / 2 - 1 or max_edits > 30:
-        raise ValueError("max_edits must be below half of min_chars, and 30 at most")
+    if not 0 <= max_edits <= 30 or chars_per_edit < 4:
+        raise ValueError("max_edits must be from 0 to 30, and chars_per_edit 4 or more")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *keep)
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "content"))
-    lines = lines.withColumn("content", F.trim("content")).where(F.length("content") >= min_chars)
+    lines = documents.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "content"))
+    lines = lines.withColumn("content", F.trim("content")).where(F.length("content") >= chars_per_edit)
     lines = lines.withColumn("line", F.xxhash64("content"))
 
     found = lines.groupBy("line").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
     found = stored(found, "lines")
-    links = similar_lines(lines, max_edits)
-    near = links.join(found.withColumnRenamed("line", "other"), "other")
-    near = near.groupBy("line").agg(F.min("first").alias("near_first"), F.sum("n").alias("near_n"))
-    copies = F.col("n") + F.coalesce("near_n", F.lit(0))
-    kept = found.join(near, "line", "left").where((copies > 1) & (copies >= min_copies))
-    kept = stored(kept.select("line", F.least("first", "near_first").alias("kept")), "lines")
-
-    removed = lines.select("doc_id", "at", "line").join(kept, "line").where(F.struct("doc_id", "at") != F.col("kept"))
-    short = _short_repeats(documents, kept, min_chars, min_copies, often)
+    near = earlier_near_lines(lines, found, max_edits, chars_per_edit)
+    kept = found.join(near, "line", "left").where("n > 1 OR other IS NOT NULL")
+    near_first = F.when(F.col("other").isNotNull(), F.struct("doc_id", "at"))
+    kept = kept.select("line", F.least("first", near_first).alias("kept"), F.coalesce("other", "line").alias("like"))
+    kept = stored(kept, "lines")
+    discard(found, near)
+
+    removed = join_spread(lines.select("doc_id", "at", "line"), kept.drop("like"), ["line"], "doc_id")
+    removed = removed.where(F.struct("doc_id", "at") != F.col("kept"))
+    short = _short_repeats(documents, kept, chars_per_edit)
     removed = removed.select("doc_id", "at").union(short).groupBy("doc_id").agg(F.collect_set("at").alias("removed"))
     schema = StructType.fromDDL("doc_id long, n_lines long, n_removed long, text string")
     schema = StructType(schema.fields + documents.select(*keep).schema.fields)
-    return documents.join(removed, "doc_id", "left").mapInArrow(_without_lines(keep), schema)
+    return documents.join(removed.hint("merge"), "doc_id", "left").mapInArrow(_without_lines(keep), schema)
 
 
-def _short_repeats(documents: DataFrame, kept: DataFrame, min_chars: int, min_copies: int, often: int) -> DataFrame:
-    """Places ``doc_id``, ``at`` of lines under ``min_chars`` characters that repeat earlier ones.
+def _short_repeats(documents: DataFrame, kept: DataFrame, min_chars: int) -> DataFrame:
+    """Places ``doc_id``, ``at`` of lines under ``min_chars`` characters that repeat earlier ones beside the same line.
 
-    ``kept`` tells for repeated longer lines which copy stays; its place stands for
-    the line and its near copies where they are neighbours.
+    ``kept`` tells for repeated longer lines which earlier line each is ``like``;
+    that one stands for both where they are neighbours.
     """
     lines = F.transform(
         F.split("text", "\n"),
@@ -85,87 +88,122 @@ def _short_repeats(documents: DataFrame, kept: DataFrame, min_chars: int, min_co
             i.alias("at"), F.xxhash64(F.trim(x)).alias("line"), F.length(F.trim(x)).alias("size"), x.rlike(r"\S").alias("filled")
         ),
     )
-    filled = documents.select("doc_id", F.filter(lines, lambda x: x.filled).alias("lines"))
+    filled = documents.where("doc_id IS NOT NULL").select("doc_id", F.filter(lines, lambda x: x.filled).alias("lines"))
     none = F.array(F.lit(None).cast(filled.schema["lines"].dataType.elementType))
     both = F.zip_with("lines", F.concat(none, "lines"), lambda x, before: F.struct(x.alias("own"), before.alias("before")))
     both = F.zip_with(
         both, F.slice("lines", F.lit(2), F.size("lines")), lambda x, after: F.struct(x.own.alias("own"), x.before.alias("before"), after.alias("after"))
     )
-    short = filled.select("doc_id", F.explode_outer(F.filter(both, lambda x: x.own.size < min_chars)).alias("x")).where("x is not null")
+    short = filled.select("doc_id", F.explode(F.filter(both, lambda x: x.own.size < min_chars)).alias("x"))
+    sides = F.array(*(F.struct(F.lit(side).alias("side"), F.col(f"x.{side}").alias("next")) for side in ("before", "after")))
+    pairs = short.select("doc_id", "x.own.at", "x.own.line", "x.own.size", F.explode(sides).alias("x"))
+    pairs = pairs.where(F.col("size") + F.col("x.next.size") >= min_chars)
+    pairs = pairs.select("doc_id", "at", F.col("line").alias("own"), "x.side", F.col("x.next.line").alias("line"))
+
+    pairs = join_spread(pairs, kept.select("line", "like"), ["line"], "doc_id", "left")
+    pairs = stored(pairs.select("doc_id", "at", F.xxhash64("own", "side", F.coalesce("like", "line")).alias("pair")), "lines")
     place = F.struct("doc_id", "at")
-    short = stored(short.select("doc_id", "x.own.at", "x.own.line", "x.own.size", "x.before", "x.after"), "lines")
+    first = pairs.groupBy("pair").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return join_spread(pairs, first, ["pair"], "doc_id").where(place != F.col("first")).select("doc_id", "at")
 
-    def repeats(rows: DataFrame, keys: list[str], at_least: int) -> DataFrame:
-        """Rows whose keys are found often enough, without the first row of each."""
-        first = rows.groupBy(*keys).agg(F.min(place).alias("first"), F.count("*").alias("n")).where((F.col("n") > 1) & (F.col("n") >= at_least))
-        return rows.join(first.drop("n"), keys).where(place != F.col("first")).select("doc_id", "at")
 
-    sides = F.array(*(F.struct(F.lit(side).alias("side"), F.col(side).alias("next")) for side in ("before", "after")))
-    pairs = short.select("doc_id", "at", "line", "size", F.explode(sides).alias("x"))
-    pairs = pairs.where(F.col("size") + F.col("x.next.size") >= min_chars)
-    pairs = pairs.select("doc_id", "at", F.col("line").alias("own"), "x.side", F.col("x.next.line").alias("line"))
-    group = F.when(F.col("kept").isNotNull(), F.xxhash64("kept.doc_id", "kept.at"))
-    pairs = pairs.join(kept, "line", "left").withColumn("beside", F.coalesce(group, "line"))
-    alone = short.where(F.col("size") * 2 >= min_chars)
-    return repeats(pairs, ["own", "side", "beside"], min_copies).union(repeats(alone, ["line"], max(often, min_copies)))
+def edits_allowed(length: np.ndarray, max_edits: int, chars_per_edit: int) -> np.ndarray:
+    """How many edits may lie between a line of this length and a longer one."""
+    return np.minimum(length // chars_per_edit, max_edits)
 
 
-def segment_keys(content: Column, max_edits: int) -> list[Column]:
-    """Hashes under which a line is found by lines of its own and of smaller lengths.
+def segment_keys(texts: Sequence[str], max_edits: int, chars_per_edit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes under which texts are found by texts of their own and of smaller lengths, and each one's text number.
 
     The segment at a given place may be shifted by as many characters as edits
     can fall before it, and as many as can fall after it; other shifts would
     leave another segment untouched.
     """
-    parts, keys = max_edits + 1, []
-    for shorter in range(parts):
-        length = F.length(content) - shorter
-        size, longer = F.floor(length / parts), length % parts
-        for part in range(parts):
-            extra = F.greatest(F.lit(0), longer - (parts - part))
-            width = size + (longer >= parts - part).cast("int")
-            for shift in range(max(-part, shorter - max_edits + part), min(part, shorter + max_edits - part) + 1):
-                start = (size * part + extra + shift + 1).cast("int")
-                keys.append(F.xxhash64(length, F.lit(part), F.substring(content, start, width.cast("int"))))
-    return keys
-
-
-def similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Links ``line``, ``other`` in both directions between different lines within ``max_edits`` edits."""
-    entries = lines.select("line", F.explode(F.array(*segment_keys(F.col("content"), max_edits))).alias("key"))
-    shared = entries.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b")
-    shared = stored(shared.select("key"), "lines")
-    entries = stored(entries.join(shared, "key").distinct(), "lines")
-    wanted = stored(entries.select("line").distinct(), "lines")
-    texts = lines.select("line", "content").join(wanted, "line").groupBy("line").agg(F.min("content").alias("content"))
-    blocks = comparison_blocks(entries, ["key"], "line", BLOCK_ROWS, details=texts)
+    letters = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64) + np.uint64(1)
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    begins = np.cumsum(lengths) - lengths
+    rows, starts, widths, places = [], [], [], []
+    for edits in range(1, max_edits + 1):
+        parts = edits + 1
+        for shorter in range(parts):
+            own = np.flatnonzero(edits_allowed(lengths - shorter, max_edits, chars_per_edit) == edits)
+            length = lengths[own] - shorter
+            size, longer = length // parts, length % parts
+            for part in range(parts):
+                first = begins[own] + size * part + np.maximum(0, longer - (parts - part))
+                width = size + (longer >= parts - part)
+                for shift in range(max(-part, shorter - edits + part), min(part, shorter + edits - part) + 1):
+                    rows.append(own)
+                    starts.append(first + shift)
+                    widths.append(width)
+                    places.append(length * parts + part)
+    if not rows:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    row, start, width = (np.concatenate(x) for x in (rows, starts, widths))
+    hashes = range_hashes(letters, start, start + width, BASES[0]) + mix(np.concatenate(places))
+    return row, mix(hashes).view(np.int64)
+
+
+def earlier_near_lines(lines: DataFrame, found: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
+    """For each ``line`` with a near one that came before it: that ``other`` line and its place ``doc_id``, ``at``.
+
+    If there are several, it is the earliest.
+
+    ``found`` tells the ``first`` place of every line.
+    """
+    texts = stored(lines.select("line", "content").distinct(), "lines")
+
+    def file_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, key = segment_keys(batch.column("content").to_pylist(), max_edits, chars_per_edit)
+            yield pa.RecordBatch.from_arrays([batch.column("line").take(pa.array(row)), pa.array(key)], ["line", "key"])
+
+    entries = texts.mapInArrow(file_lines, "line long, key long")
+    entries = entries.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1").drop("n")
+    entries = stored(entries.distinct(), "lines")
+    wanted = entries.select("line").distinct().join(found.select("line", "first.*"), "line")
+    details = stored(texts.join(wanted, "line"), "lines")
+    discard(texts)
+    blocks = comparison_blocks(entries, ["key"], "line", BLOCK_ROWS, details=details)
 
     def compare(block: dict[str, np.ndarray]) -> dict[str, np.ndarray] | None:
-        """Pairs of a block whose lengths allow a link."""
-        texts = block["content"]
-        length = np.fromiter(map(len, texts), np.int64, len(texts))
-        one, two = np.nonzero(np.triu(own_pairs(block) & (np.abs(length[:, None] - length) <= max_edits)))
+        """Pairs of a block whose lengths allow a link, the earlier line second."""
+        length = np.fromiter(map(len, block["content"]), np.int64, len(block["content"]))
+        one, two = np.nonzero(np.triu(own_pairs(block)))
+        limit = edits_allowed(np.minimum(length[one], length[two]), max_edits, chars_per_edit)
+        close = np.abs(length[one] - length[two]) <= limit
+        one, two, limit = one[close], two[close], limit[close]
         if not len(one):
             return None
-        pairs = {"line": block["line"][one], "other": block["line"][two]}
-        return pairs | {"content": texts[one], "other_content": texts[two], "length": length[one]}
+        doc, at = block["doc_id"], block["at"]
+        later = (doc[one] > doc[two]) | ((doc[one] == doc[two]) & (at[one] > at[two]))
+        one, two = np.where(later, one, two), np.where(later, two, one)
+        pairs = {"line": block["line"][one], "doc_id": doc[two], "at": at[two], "other": block["line"][two], "length": length[one], "limit": limit}
+        return pairs | {"content": block["content"][one], "other_content": block["content"][two]}
 
     def verify(pairs: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        """Compare the pairs of many blocks at once, those of similar length together."""
-        order, near, start = np.argsort(pairs["length"], kind="stable"), [np.zeros(0, dtype=np.int64)], 0
+        """Compare the pairs of many blocks at once, those of one limit and similar length together."""
+        order, near, start = np.lexsort((pairs["length"], pairs["limit"])), [np.zeros(0, dtype=np.int64)], 0
         while start < len(order):
             part = order[start : start + max(1, PAIR_CHARS // int(pairs["length"][order[start]]))]
-            part = part[pairs["length"][part] <= 2 * pairs["length"][part[0]]]
+            same = (pairs["limit"][part] == pairs["limit"][part[0]]) & (pairs["length"][part] <= 2 * pairs["length"][part[0]])
+            part = part[: len(part) if same.all() else int(same.argmin())]
             texts = np.concatenate((pairs["content"][part], pairs["other_content"][part]))
             place = np.arange(len(part))
-            near.append(part[within_edits(texts, place, place + len(part), max_edits)])
+            near.append(part[within_edits(texts, place, place + len(part), int(pairs["limit"][part[0]]))])
             start += len(part)
         found = np.concatenate(near)
-        a, b = pairs["line"][found], pairs["other"][found]
-        return {"line": np.concatenate((a, b)), "other": np.concatenate((b, a))}
-
-    found = blocks.mapInArrow(each_block(["key"], compare, LINKS, verify), "line long, other long")
-    return stored(found.distinct(), "lines")
+        links = {c: pairs[c][found] for c in EARLIER.names}
+        order = np.lexsort((links["at"], links["doc_id"], links["line"]))
+        line = links["line"][order]
+        first = order[np.concatenate(([True], line[1:] != line[:-1]))[: len(order)]]  # one link per line
+        return {c: values[first] for c, values in links.items()}
+
+    earlier = blocks.mapInArrow(each_block(["key"], compare, EARLIER, verify), "line long, doc_id long, at int, other long")
+    earlier = earlier.groupBy("line").agg(F.min(F.struct("doc_id", "at", "other")).alias("first"))
+    earlier = stored(earlier.select("line", "first.*"), "lines")
+    discard(entries, details)
+    return earlier
 
 
 def within_edits(texts: np.ndarray, one: np.ndarray, two: np.ndarray, limit: int) -> np.ndarray:

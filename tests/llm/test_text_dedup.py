@@ -84,31 +84,61 @@ def test_edit_distance_of_pairs():
         assert line_dedup.within_edits(texts, one, two, limit).tolist() == expected
 
 
+def plain_removed(texts, max_edits=2, chars_per_edit=12):
+    """Numbers of removed lines per document, comparing every line with all earlier ones."""
+    lines = [(d, i, x.strip(" ")) for d, t in enumerate(texts, 1) for i, x in enumerate((t or "").split("\n")) if t is not None]
+    gone = {d: set() for d in range(1, len(texts) + 1)}
+    for at, (d, i, line) in enumerate(lines):
+        for _, _, other in lines[:at]:
+            shorter = min(len(line), len(other))
+            limit = min(max_edits, shorter // chars_per_edit)
+            if shorter >= chars_per_edit and abs(len(line) - len(other)) <= limit and edits(line, other) <= limit:
+                gone[d].add(i)
+                break
+    return gone
+
+
 def test_near_lines(documents):
     rng = random.Random(6)
-    first = ["".join(rng.choice("abcdef ") for _ in range(rng.randint(26, 45))) + "." for _ in range(12)]
-    texts = ["\n".join(first), "short\nshort", None, ""]
-    texts += ["\n".join(changed(line, rng, n) for line in rng.sample(first, 6)) for n in (0, 1, 2, 2, 3, 3, 4)]
-    lines = [(d, i, x.strip(" ")) for d, t in enumerate(texts, 1) for i, x in enumerate((t or "").split("\n"))]
-    lines = [x for x in lines if len(x[2]) >= 25]
-    gone = {d: 0 for d in range(1, len(texts) + 1)}
-    for at, (d, _, line) in enumerate(lines):
-        gone[d] += any(abs(len(line) - len(x[2])) <= 2 and edits(line, x[2]) <= 2 for x in lines[:at])
+    first = ["".join(rng.choice("abcdef ") for _ in range(rng.randint(10, 45))) + "." for _ in range(30)]
+    texts = ["\n".join(first), None, "", "\n\n"]
+    texts += ["\n".join(changed(line, rng, n) for line in rng.sample(first, 15)) for n in (0, 1, 1, 2, 2, 3, 3, 4)]
+    texts = [t and "\n".join(x for x in t.split("\n") if not 0 < len(x.strip(" ")) < 12) for t in texts]
+    gone = plain_removed(texts)
     found = {r.doc_id: r for r in line_dedup.remove_repeated_lines(documents(*texts)).collect()}
-    assert {d: r.n_removed for d, r in found.items()} == gone
-    assert sum(gone.values()) > 20
-    assert found[1].text == texts[0] and found[3].text is None and found[2].text == "short\nshort"
+    for d, text in enumerate(texts, 1):
+        lines = None if text is None else text.split("\n")
+        expected = None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone[d])
+        assert (found[d].text, found[d].n_removed) == (expected, len(gone[d]))
+    lengths = [len(t.split("\n")[i].strip(" ")) for t, removed in zip(texts, gone.values()) for i in removed]
+    assert sum(n < 24 for n in lengths) > 10 and sum(n >= 24 for n in lengths) > 10
+
 
+def test_a_large_group_of_near_lines_is_compared_in_blocks(documents, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK_ROWS", 4)
+    texts = [f"Posted on day {i:03d} by the author" for i in range(60)] + ["Posted on day x by the author"]
+    found = {r.doc_id: r.n_removed for r in line_dedup.remove_repeated_lines(documents(*texts)).collect()}
+    assert found == {d: len(gone) for d, gone in plain_removed(texts).items()}
 
-def test_short_lines(documents):
+
+def test_very_short_lines(documents):
     long, near = "A passage that several documents share.", "A passage that several documents share!"
-    texts = [f"Yes.\n{long}\n\nRead on below.", f"{near}\nRead on below.\nYes.", "Read on below.\n\n\nYes.", "First short line\nSecond short line"]
-    texts += ["Other\nFirst short line\n\nSecond short line\n"] + [f"Text {i}\nAll rights reserved.\nNo." for i in range(10)]
+    texts = [f"Yes.\n{long}\n\nRead.", f"{near}\nRead.\nYes.", "Read.\n\n\nYes.", "First line\nSecond one"]
+    texts += ["Other\nFirst line\n\nSecond one\n"] + [f"Text {i}\nAll rights reserved.\nNo." for i in range(3)]
     found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(*texts)).collect()}
-    expected = [texts[0], "Yes.", texts[2], texts[3], "Other\n\n", texts[5]] + [f"Text {i}\nNo." for i in range(1, 10)]
+    expected = [texts[0], "Yes.", texts[2], texts[3], "Other\n\n", texts[5]] + [f"Text {i}" for i in (1, 2)]
     assert found == dict(enumerate(expected, 1))
 
 
+def test_lines_of_documents_without_an_id_stay(spark):
+    line = "This line stands in every document."
+    rows = [(None, line, 7), (1, line, 7), (2, line, 7), (2, line, 8), (None, None, 7)]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, line int"), keep=["line"])
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(None, 1, 0, line, 7), (1, 1, 0, line, 7), (2, 1, 1, "", 7), (2, 1, 1, "", 8), (None, 0, 0, None, 7)], key=str
+    )
+
+
 def test_corpus_keeps_one_copy_of_a_line(documents, spark):
     shared = "This line stands in two documents of the collection."
     texts = [f"The first document begins here.\n{shared}", f"{shared}\nAnother text goes on with other words.", shared]
@@ -144,8 +174,19 @@ def test_fingerprint_links(spark):
             x = parent[x]
         return x
 
+    near = {p: p for p in prints}
+
+    def expected_root(x):
+        while near[x] != x:
+            x = near[x]
+        return x
+
+    for a, b in itertools.combinations(set(prints), 2):
+        if ((a ^ b) % (1 << 64)).bit_count() <= 2:
+            near[expected_root(a)] = expected_root(b)
     for a, b in links.collect():
-        assert ((a ^ b) % (1 << 64)).bit_count() <= 2 * len(prints)
+        # A link may stand for a chain of near fingerprints within one block.
+        assert expected_root(a) == expected_root(b)
         parent[root(a)] = root(b)
     for a, b in itertools.combinations(set(prints), 2):
         if ((a ^ b) % (1 << 64)).bit_count() <= 2:
