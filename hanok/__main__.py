@@ -24,7 +24,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from hanok.operators.messages import feed_message_publish
-from hanok.plans import dashboard, feed, model, records, summaries
+from hanok.plans import dashboard, feed, model, records, schedule, summaries
 from hanok.sinks.files import parquet_overwrite
 from hanok.sinks.messages import publish
 from hanok.sources.predictions import json_records_scan
@@ -49,6 +49,7 @@ JOBS = {
     "ingest-xml": feed.xml_year_ingest,
     "market-report": summaries.market_report_refresh,
     "price-new-sales": model.new_sale_pricing,
+    "schedule": schedule.run_schedule,
 }
 
 
@@ -79,8 +80,8 @@ def _add_connector(parser: argparse.ArgumentParser) -> None:
     )
 
 
-def _options(args: argparse.Namespace) -> dict[str, str]:
-    return dict(option.split("=", 1) for option in args.option)
+def _options(given: list[str]) -> dict[str, str]:
+    return dict(option.split("=", 1) for option in given)
 
 
 def _fetch_feed(argv: list[str]) -> None:
@@ -98,7 +99,7 @@ def _fetch_feed(argv: list[str]) -> None:
     key = os.environ[args.key_variable] if args.key_variable else ""
     pages = feed.refresh_from_feed(
         _session("fetch-feed", args.master), args.feed, args.end, args.out.rstrip("/"), key, args.start,
-        retries=args.retries, topic=args.topic, topic_format=args.format, topic_options=_options(args),
+        retries=args.retries, topic=args.topic, topic_format=args.format, topic_options=_options(args.option),
     )
     print(f"fetch-feed: {pages.count()} pages under {args.out}")
 
@@ -111,29 +112,35 @@ def _publish_pages(argv: list[str]) -> None:
     parser.add_argument("--master")
     args = parser.parse_args(argv)
     pages = read_table(_session("publish-pages", args.master), args.data, "feed_pages")
-    publish(feed_message_publish(pages), args.target, args.format, _options(args))
+    publish(feed_message_publish(pages), args.target, args.format, _options(args.option))
 
 
 def _run_stream(argv: list[str]) -> None:
     parser = argparse.ArgumentParser(prog="hanok stream")
-    parser.add_argument("job", choices=sorted([*STREAMS, "answer-lookups"]))
+    parser.add_argument("job", choices=sorted([*STREAMS, "answer-lookups", "relay-topic"]))
     parser.add_argument("--source", required=True, help="landed folder or file to follow, or a topic")
     _add_connector(parser)
     parser.add_argument("--out", required=True)
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--every", default="1 second", help="processing-time trigger interval")
     parser.add_argument("--once", action="store_true", help="consume what is there, then stop")
+    parser.add_argument("--target", default="", help="topic or folder that relay-topic sends to; by default under --out")
+    parser.add_argument("--target-format", default="parquet", help="kafka for a topic, else a file format")
+    parser.add_argument("--target-option", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--runs", help="output folder of count-runs, for answer-lookups")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
     spark = _session(f"stream {args.job}", args.master)
     trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
-    stream = read_stream(spark, args.source, args.format, _options(args))
+    stream = read_stream(spark, args.source, args.format, _options(args.option))
     out = args.out.rstrip("/")
     if args.job == "answer-lookups":
         if not args.runs:
             parser.error("answer-lookups needs --runs")
         query = stream_jobs.answer_lookups(stream, args.runs.rstrip("/"), out, args.checkpoint, trigger)
+    elif args.job == "relay-topic":
+        target = args.target, args.target_format, _options(args.target_option)
+        query = stream_jobs.relay_topic(stream, out, args.checkpoint, trigger, *target)
     else:
         if args.job == "count-runs":
             stream = json_records_scan(stream)

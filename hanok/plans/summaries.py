@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hanok.operators import cleaning, summaries
+from hanok.operators import cleaning, price_index, summaries
 from hanok.plans.records import SEARCH_TERM, cleaned
 from hanok.plans.sql import CLEAN_WITH, summary_select
 from hanok.sinks.files import parquet_overwrite, read_clean_table, store_clean_table
@@ -113,6 +113,11 @@ SELECT y.*, p.median_price AS previous_median,
 FROM yearly y JOIN yearly p ON y.BLDG_NM = p.BLDG_NM AND y.RCPT_YR = p.RCPT_YR + 1"""
 
 
+def repeat_sale_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly price index per building use, from homes sold more than once."""
+    return price_index.repeat_sale_index(price_index.repeat_sales(cleaned(spark, data_dir)))
+
+
 def market_report_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the cleaned table under ``out``, then the market report made from it, replacing earlier ones."""
     out = out or run_dir(spark, "market_report")

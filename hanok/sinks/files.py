@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from hanok.functions.columns import one_json_value
 from hanok.functions import prediction_json
+from hanok.operators.cleaning import select_transaction_columns
 from hanok.schema import CLEAN_COLUMNS, CLEAN_RECORD
 
 
@@ -79,7 +80,7 @@ def store_clean_table(df: DataFrame, path: str, only_present_years: bool = False
     A reader filtering on the year then prunes whole partitions.  With
     ``only_present_years`` the years absent from ``df`` keep their stored rows.
     """
-    parquet_overwrite(df.select(*CLEAN_COLUMNS), path, ("RCPT_YR",), only_present_years)
+    parquet_overwrite(select_transaction_columns(df), path, ("RCPT_YR",), only_present_years)
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:

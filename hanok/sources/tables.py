@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hanok.schema import RAW_FIELDS
+from hanok.sources.feed import conform_raw_schema
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,16 +18,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed Parquet table."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return parquet_scan(spark, table_path(data_dir, name))
 
 
 def deal_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed feed records: ``row_id`` and the 11 raw string fields.
 
     A record landed twice appears twice here; operators that count a record
-    once say so and remove the copies themselves.
+    once say so and remove the copies themselves.  Fields that the landed
+    table lacks are NULL.
     """
-    return read_table(spark, data_dir, "deal_records").select("row_id", *RAW_FIELDS)
+    return conform_raw_schema(read_table(spark, data_dir, "deal_records"))
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from hanok.sinks import storage
 from hanok.sinks.changes import ChangeTable
 from hanok.sinks.feed_state import feed_state
 from hanok.sinks.files import read_if_exists, replace_partitions
+from hanok.sinks.messages import publish
 from hanok.sources import feed as feed_source
 from hanok.sources import messages as message_source
 
@@ -97,6 +98,30 @@ def consume_messages(stream: DataFrame, out: str, checkpoint: str, trigger: dict
     return _start(stream, batch, checkpoint, trigger, "consume_messages")
 
 
+def relay_topic(
+    stream: DataFrame, out: str, checkpoint: str, trigger: dict, target: str = "", fmt: str = "parquet", options: dict | None = None
+) -> StreamingQuery:
+    """Forward valid messages, key and value unchanged, to another topic; invalid ones go to ``out/quarantine``.
+
+    Without a ``target`` the messages go to ``out/forwarded``, with the topic,
+    partition and offset they came from and their number of records; a repeated
+    batch replaces its files.  A broker keeps what a batch sent before it failed,
+    so readers of a topic may see messages twice, as after any producer's retry.
+    """
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        classified = message_source.classify_messages(df)
+        write_batch(message_source.message_quarantine(classified), f"{out}/quarantine", batch_id)
+        valid = classified.where("valid")
+        if target:
+            publish(valid, target, fmt, options, mode="append")
+        else:
+            sent = valid.select("topic", "partition", "offset", F.size("_rows").alias("records"), "key", "value")
+            write_batch(sent, f"{out}/forwarded", batch_id)
+
+    return _start(stream, batch, checkpoint, trigger, "relay_topic")
+
+
 def ingest_feed_pages(stream: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Land fetched pages as record rows (``out/records``); invalid fetches go to ``out/quarantine``."""
 
