@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hanok.llm.tables import stored
+from hanok.llm.token_counts import count_tokens
 
 #: Exponents tried in one Spark job: four halvings of the interval at a time.
 _STEPS = 16
@@ -81,23 +82,29 @@ def mix(
     budget: float | None = None,
     block_rows: int = 20_000,
     seed: int = 0,
+    n_tokens: str | None = None,
 ) -> DataFrame:
     """Repeat or cut sources so that their tokens follow the tempered weights.
 
     Returns the columns of ``documents`` with ``pass_no`` (from 0) and ``place``
     (0 to 1): how far into its source's part of the budget a row stands, so that
-    ordering by ``place`` mixes the sources evenly.  Tokens are counted as a
-    quarter of a text's bytes, at least 1, also for null texts.  Rows whose source is null
+    ordering by ``place`` mixes the sources evenly.  Tokens are counted under the vocabulary
+    of ``count_tokens``, unless ``n_tokens`` names a column that tells them; a row
+    counts as one at least, also if its text is null.  Rows whose source is null
     form a source.  Without a ``budget`` every row appears at least once.  A
     pass over a source ends with the last row that fits its budget.  An empty table
     gives an empty result.  The columns ``pass_no`` and ``place`` of the input are replaced.
     """
     columns = [c for c in documents.columns if c.lower() not in ("pass_no", "place")]
     key = F.xxhash64("source").alias("_source")
-    tokens = F.greatest(F.lit(1), F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4)).cast("long").alias("_tokens")
     order = F.xxhash64(F.lit(seed), "doc_id").alias("_order")
 
-    slim = stored(documents.select(key, tokens, order), "mixture")
+    if n_tokens is None:
+        counted = count_tokens(documents.select(key, order, "text"))
+    else:
+        counted = documents.select(key, order, F.col(n_tokens).alias("n_tokens"))
+    tokens = F.greatest(F.lit(1), F.coalesce("n_tokens", F.lit(0))).cast("long").alias("_tokens")
+    slim = stored(counted.select("_source", tokens, "_order"), "mixture")
     sources = slim.groupBy("_source").agg(F.sum("_tokens").alias("tokens"), F.count("*").alias("n_rows"))
     sources = stored(sources.withColumn("_blocks", F.ceil(F.col("n_rows") / block_rows)), "mixture")
     found = find_temperature(sources, max_repeats, entropy, budget)

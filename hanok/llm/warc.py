@@ -52,8 +52,9 @@ def read_warc(spark: SparkSession, path: str, payload: bool = True) -> DataFrame
 
     Equality, ``isin`` and prefix conditions on header columns are tested on a
     record's headers before its payload is decoded.  Without ``payload`` no
-    payload is.  A payload is the body of an HTTP response; a revisit has none,
-    but keeps the length.
+    payload is.  The payload of an HTTP message is its body, that of any other
+    record its whole block; a revisit has none, but keeps the length.  Header
+    names are read in any case.  A folder without archives gives no records.
     """
     spark.dataSource.register(WarcSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
@@ -130,7 +131,7 @@ class WarcReader(DataSourceReader):
     def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
         for test in filters:
             if isinstance(test, (EqualTo, In, StringStartsWith)) and test.attribute[0] in HEADERS:
-                self.tests.append((type(test).__name__, HEADERS[test.attribute[0]], test.value))
+                self.tests.append((type(test).__name__, HEADERS[test.attribute[0]].lower(), test.value))
             else:
                 yield test
 
@@ -145,7 +146,9 @@ class WarcReader(DataSourceReader):
                 return False
         return True
 
-    def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: ArchiveFile | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # Spark's single partition of a source without any
+            return
         store, _ = _located(self.path)
         names = [*HEADERS, "payload_length", "payload"]
         types = [pa.string()] * len(HEADERS) + [pa.int64(), pa.binary()]
@@ -153,11 +156,8 @@ class WarcReader(DataSourceReader):
         rows, held = [], 0
         with store.open_input_file(partition.path) as file:
             for headers, block in self.records(file):
-                http, _, body = block.partition(b"\r\n\r\n")
-                length = re.search(rb"(?im)^content-length:\s*(\d+)", http)
-                values = [_bare(headers.get(name)) for name in HEADERS.values()]
-                has_body = self.payload and headers.get("WARC-Type") != "revisit"
-                rows.append((*values, int(length[1]) if length else len(body), body if has_body else None))
+                values = [_bare(headers.get(name.lower())) for name in HEADERS.values()]
+                rows.append((*values, *self.payload_of(headers, block)))
                 held += len(block)
                 if held >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], schema=schema)
@@ -165,6 +165,16 @@ class WarcReader(DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], schema=schema)
 
+    def payload_of(self, headers: dict[str, str], block: bytes) -> tuple[int, bytes | None]:
+        """Length of a record's payload, and the payload itself if it is wanted and there."""
+        size, revisit = _block_size(headers), headers.get("warc-type") == "revisit"
+        if _is_http(headers):
+            http, end, block = block.partition(b"\r\n\r\n")
+            size -= len(http) + len(end)
+            told = re.search(rb"(?im)^content-length:\s*(\d+)", http)
+            size = int(told[1]) if revisit and told else size
+        return size, block if self.payload and not revisit else None
+
     def records(self, file: pa.NativeFile) -> Iterator[tuple[dict[str, str], bytes]]:
         """Headers and block of the wanted records; without payloads, the block ends after its HTTP headers."""
         at, end = 0, file.size()
@@ -189,18 +199,34 @@ class WarcReader(DataSourceReader):
                 text += more()
             head, _, block = text.partition(b"\r\n\r\n")
             lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
-            headers = {name.strip(): value.strip() for name, _, value in lines}
+            headers = {name.strip().lower(): value.strip() for name, _, value in lines}
             wanted = self.wanted(headers)
             parts = [block]
-            while not member.eof and (wanted and (self.payload or b"\r\n\r\n" not in parts[0]) or stored_size is None):
+
+            def needed() -> bool:
+                return wanted and (self.payload or _is_http(headers) and b"\r\n\r\n" not in parts[0])
+
+            while not member.eof and (needed() or stored_size is None):
                 new = more()
-                if wanted and self.payload:
+                if not needed():
+                    continue
+                if self.payload:
                     parts.append(new)
-                elif wanted:
+                else:
                     parts[0] += new
             at += stored_size or fed - len(member.unused_data)
             if wanted:
-                yield headers, b"".join(parts)[: int(headers.get("Content-Length", 0))]
+                yield headers, b"".join(parts)[: _block_size(headers)]
+
+
+def _block_size(headers: dict[str, str]) -> int:
+    return int(headers.get("content-length", 0))
+
+
+def _is_http(headers: dict[str, str]) -> bool:
+    """Whether a record's block is an HTTP message; by its kind if the record doesn't say."""
+    told = headers.get("content-type", "").lower()
+    return told.startswith("application/http") or not told and headers.get("warc-type") in ("response", "request", "revisit")
 
 
 def _bare(value: str | None) -> str | None:

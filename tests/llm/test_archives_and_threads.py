@@ -1,11 +1,16 @@
 """Web archives, quotation linking and source mixing."""
 
+import functools
 import gzip
 import hashlib
+import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from hanok.llm import mixture, quotations, warc
+from hanok.llm import bpe, mixture, quotations, warc
 
 
 def test_archive_round_trip(spark, tmp_path):
@@ -38,6 +43,33 @@ def test_archives_from_elsewhere(spark, tmp_path):
     assert found[1].payload == body[19:]
 
 
+def test_records_of_other_kinds_and_cases(spark, tmp_path):
+    """Made-up records: lower-case header names, blocks that are no HTTP messages, and a revisit with a length."""
+    http = "HTTP/1.1 200 OK\r\nContent-Length: 9\r\n\r\n"
+    records = [
+        ("conversion", "text/plain", "first part\r\n\r\nsecond part"),
+        ("resource", "text/html", "<p>"),
+        ("response", "application/http; msgtype=response", http + "some body"),
+        ("revisit", "application/http; msgtype=response", http),
+        ("metadata", "text/plain", "x" * 200_000),
+    ]
+    with open(tmp_path / "a.warc.gz", "wb") as file:
+        for i, (kind, content, block) in enumerate(records):
+            head = f"WARC/1.1\r\nwarc-type: {kind}\r\nWarc-Record-Id: <urn:x:{i}>\r\ncontent-type: {content}\r\ncontent-length: {len(block)}\r\n\r\n"
+            file.write(gzip.compress(f"{head}{block}\r\n\r\n".encode()))
+    expected = [("conversion", 25, records[0][2]), ("resource", 3, "<p>"), ("response", 9, "some body"), ("revisit", 9, None), ("metadata", 200_000, "x" * 200_000)]
+    found = warc.read_warc(spark, str(tmp_path)).orderBy("record_id").collect()
+    assert [(r.record_type, r.payload_length, r.payload and r.payload.decode()) for r in found] == expected
+    found = warc.read_warc(spark, str(tmp_path), payload=False).orderBy("record_id").collect()
+    assert [(r.record_type, r.payload_length, r.payload) for r in found] == [(kind, n, None) for kind, n, _ in expected]
+
+
+def test_archives_of_no_pages(spark, tmp_path):
+    path = f"file:{tmp_path}/archives"
+    warc.archive(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert warc.read_warc(spark, path).count() == 0
+
+
 def test_conversations_from_quotes(spark):
     # Made-up messages: 4 answers 2, 5 answers both 1 and 4, 6 quotes an unknown message.
     rows = [
@@ -87,12 +119,42 @@ def test_partly_quoted_messages(spark):
 
 def test_mixture(spark):
     sizes = {"large": 900, "small": 100, None: 50}
-    rows = [(i, "abcd" * 10, source) for source, n in sizes.items() for i in range(n)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("place", F.lit("x"))
-    mixed = mixture.mix(docs, max_repeats=3.0, block_rows=20)
+    rows = [(i, "abcd" * 10, source, 10) for source, n in sizes.items() for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size int").withColumn("place", F.lit("x"))
+    mix = functools.partial(mixture.mix, n_tokens="size")
+    mixed = mix(docs, max_repeats=3.0, block_rows=20)
     count = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert count["large"] == 900 and 148 <= count[None] <= 150 and 100 < count["small"] < 300
     assert mixed.where("pass_no = 0").select("source", "doc_id").distinct().count() == 1050
-    cut = mixture.mix(docs, max_repeats=None, entropy=0.9, budget=3000.0, block_rows=20)
+    cut = mix(docs, max_repeats=None, entropy=0.9, budget=3000.0, block_rows=20)
     assert 290 <= cut.count() <= 300
-    assert mixture.mix(docs.limit(0)).count() == 0
+    assert mix(docs.limit(0)).count() == 0
+
+
+def test_a_token_budget_is_met_within_one_document_per_source(spark):
+    """Shares, exponent and quotas are computed anew from the tokenizers library's counts."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    rng, tokenizer = random.Random(9), Tokenizer.from_file(bpe.default_vocabulary())
+    words = {"a": ["the", "of", "house"], "b": ["größer", "Straße", "x1y2"], None: ["서울", "아파트"]}
+    rows = [(i, " ".join(rng.choices(words[s], k=rng.randint(1, 60))), s) for s, n in (("a", 300), ("b", 60), (None, 20)) for i in range(n)]
+    docs = spark.createDataFrame([*rows, (999, None, "a")], "doc_id long, text string, source string")
+    size = {(s, i): len(tokenizer.encode(t, add_special_tokens=False).ids) for i, t, s in rows} | {("a", 999): 1}
+    total = {s: sum(n for (of, _), n in size.items() if of == s) for s in words}
+
+    budget, repeats = 6000.0, 3.0
+
+    def quotas(exponent):
+        raised = {s: (n / max(total.values())) ** exponent for s, n in total.items()}
+        return {s: budget * r / sum(raised.values()) for s, r in raised.items()}
+
+    low, high = 0.0, 1.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        q = quotas(middle)
+        low, high = (low, middle) if max(q[s] / total[s] for s in total) <= repeats else (middle, high)
+    taken = dict.fromkeys(total, 0)
+    for row in mixture.mix(docs, max_repeats=repeats, budget=budget, block_rows=10).collect():
+        taken[row.source] += size[row.source, row.doc_id]
+    for s, quota in quotas(high).items():
+        assert quota - max(n for (of, _), n in size.items() if of == s) - 1 <= taken[s] <= quota + 1
