@@ -28,7 +28,13 @@ UNKNOWN = "und"
 STRETCH = 40
 
 #: Distinct words whose scores a task keeps; older ones are computed again when they return.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
+
+#: Only words up to this many characters are kept, which bounds the memory that they take.
+KNOWN_CHARS = 40
+
+#: Bytes of the texts that are worked on at a time.
+PORTION = 1 << 20
 
 #: Words whose prefixes are laid out together.
 LATTICE_WORDS = 20_000
@@ -239,8 +245,12 @@ class _WordScores(dict):
         self.model = model
         self.index = PieceIndex(model.pieces)
         self.scores = np.zeros((0, len(model.languages)))
+        self.long: list[str] = []
 
     def learn(self, words: set[str]) -> None:
+        for word in self.long:
+            self.pop(word, None)
+        self.long = [w for w in words if len(w) > KNOWN_CHARS]
         new = [w for w in words if w not in self]
         if len(self) + len(new) > KNOWN_WORDS:
             self.clear()
@@ -252,8 +262,9 @@ class _WordScores(dict):
             lattice = Lattice([s for parts in cut for s in parts], self.index)
             logs = np.log(lattice.forward(self.model.probability)[lattice.ends])
             firsts = np.cumsum([0, *map(len, cut[:-1])])
+            row = sum(map(len, found))
+            self.update(zip(part, range(row, row + len(part))))
             found.append(np.add.reduceat(logs, firsts, axis=0))
-            self.update(zip(part, range(len(self), len(self) + len(part))))
         self.scores = np.concatenate(found)
 
 
@@ -268,20 +279,20 @@ def predict(documents: DataFrame, model: LanguageModel, keep: Sequence[str] = ()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, prior = _WordScores(model), np.log(np.maximum(model.share, 1e-300))
-        for batch in batches:
+        for batch in portions(batches, PORTION):
             names, scores = [], []
-            for _, texts in portions([t or "" for t in batch.column("text").to_pylist()]):
-                words = [t.lower().split() if model.languages and any(map(str.isalpha, t)) else [] for t in texts]
-                known.learn(set().union(*words))
-                for own in words:
-                    if not own:
-                        names.append(UNKNOWN)
-                        scores.append(0.0)
-                        continue
-                    total = known.scores[np.fromiter(map(known.__getitem__, own), np.int64, len(own))].sum(axis=0) + prior
-                    best = int(total.argmax())
-                    names.append(model.languages[best])
-                    scores.append(float(1.0 / np.exp(total - total[best]).sum()))
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            words = [t.lower().split() if model.languages and any(map(str.isalpha, t)) else [] for t in texts]
+            known.learn(set().union(*words))
+            for own in words:
+                if not own:
+                    names.append(UNKNOWN)
+                    scores.append(0.0)
+                    continue
+                total = known.scores[np.fromiter(map(known.__getitem__, own), np.int64, len(own))].sum(axis=0) + prior
+                best = int(total.argmax())
+                names.append(model.languages[best])
+                scores.append(float(1.0 / np.exp(total - total[best]).sum()))
             columns = [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())]
             yield pa.RecordBatch.from_arrays(
                 [*columns, *(batch.column(c) for c in keep)], names=["doc_id", "lang_pred", "score", *keep]

@@ -56,7 +56,5 @@ def text_portions(
     batches: Iterable[pa.RecordBatch], size: int = 4 << 20
 ) -> Iterator[tuple[pa.RecordBatch, Sequence[bytes]]]:
     """Consecutive rows with about ``size`` bytes in their column ``text``, and these texts; null gives ``b""``."""
-    for batch in batches:
-        texts = [t or b"" for t in batch.column("text").cast(pa.large_binary()).to_pylist()]
-        for start, part in portions(texts, size):
-            yield batch.slice(start, len(part)), part
+    for rows in portions(batches, size):
+        yield rows, [t or b"" for t in rows.column("text").cast(pa.large_binary()).to_pylist()]
