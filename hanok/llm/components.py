@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hanok.llm.tables import join_spread, stored
+from hanok.llm.tables import discard, join_spread, stored
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -27,7 +27,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     pairs = stored(pairs.distinct(), "components")
     before = _state(pairs)
     while before[0]:
-        pairs = stored(_small_star(_large_star(pairs)), "components")
+        last, pairs = pairs, stored(_small_star(_large_star(pairs)), "components")
+        discard(last)
         now = _state(pairs)
         if now == before:
             break

@@ -28,43 +28,51 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.93, missed: float
     several tables.  Vectors that share a bucket are compared by their exact
     cosine in double precision, so no pair below the limit is linked; a pair at
     the limit shares no bucket with probability ``missed``.  The number of
-    planes grows with the logarithm of the number of vectors, and the number of
-    tables keeps that probability.
+    planes grows with the logarithm of the number of vectors with one label, and
+    the number of tables keeps that probability.
 
     Returns one row per row of ``vectors``: ``vec_id``, ``n_links`` (other
     vectors linked directly), ``component_id`` (smallest ``vec_id`` reachable)
-    and ``kept`` (whether that is the vector itself).  Rows with a null label,
+    and ``kept`` (whether that is the vector itself).  Rows without a label or an id,
     and vectors that are null, zero or hold null or non-finite components, link
-    with nothing.  Shorter vectors are compared as if zeros followed.  Equal vectors are
+    with nothing; those without an id are kept.  Shorter vectors are compared as if zeros followed.  Equal vectors are
     compared once, however many there are.
     """
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding")
-    usable = finite("embedding") & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull()
+    usable = finite("embedding") & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
     groups = vectors.where(usable).groupBy("label", "embedding")
     distinct = stored(groups.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "vectors")
-    number, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    per_label = distinct.groupBy("label").agg(F.count("*").alias("n"), F.max(F.size("embedding")).alias("width"))
+    number, width = per_label.agg(F.max("n"), F.max("width")).first()
 
-    planes = max(4, math.ceil(math.log2(max(number, 1) / BUCKET_ROWS)))
+    planes = max(4, math.ceil(math.log2(max(number or 0, 1) / BUCKET_ROWS)))
     alike = (1 - math.acos(min_cosine) / math.pi) ** planes
     tables = math.ceil(math.log(missed) / math.log(1 - alike))
     normals = np.random.default_rng(seed).standard_normal((width or 1, tables * planes))
 
+    def codes(rows: np.ndarray) -> np.ndarray:
+        """A vector's bucket in every table."""
+        sides = (rows @ normals >= 0).reshape(len(rows), tables, planes)
+        return (sides << np.arange(planes)).sum(axis=2).astype(np.int64)
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK_ROWS):
                 part = batch.slice(start, BLOCK_ROWS)
-                rows = matrix(part.column("embedding"), width)
-                sides = (rows @ normals >= 0).reshape(len(rows), tables, planes)
-                codes = (sides << np.arange(planes)).sum(axis=2).astype(np.int64)
-                each = np.repeat(np.arange(len(rows)), tables)
-                names = ["vec_id", "label", "copies", "entry", "bucket", "buckets", "vector"]
-                columns = [part.column(c).take(pa.array(each)) for c in ("vec_id", "label", "copies")]
-                columns += [pa.array(np.tile(np.arange(tables, dtype=np.int32), len(rows))), pa.array(codes.ravel())]
-                columns += [packed(codes).take(pa.array(each)), packed(rows).take(pa.array(each))]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
-
-    fields = "vec_id long, label long, copies long, entry int, bucket long, buckets binary, vector binary"
+                found = codes(matrix(part.column("embedding"), width))
+                each = pa.array(np.repeat(np.arange(len(found)), tables))
+                columns = [part.column(c).take(each) for c in ("vec_id", "label")]
+                columns += [pa.array(np.tile(np.arange(tables, dtype=np.int32), len(found))), pa.array(found.ravel())]
+                yield pa.RecordBatch.from_arrays(columns, names=["vec_id", "label", "entry", "bucket"])
+
+    def packed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column("vec_id"), batch.column("copies"), packed(matrix(batch.column("embedding"), width))]
+            yield pa.RecordBatch.from_arrays(columns, names=["vec_id", "copies", "vector"])
+
     rows = distinct.select(F.col("first").alias("vec_id"), F.xxhash64("label").alias("label"), "copies", "embedding")
+    entries = rows.mapInArrow(hashed, "vec_id long, label long, entry int, bucket long")
+    details = rows.mapInArrow(packed_rows, "vec_id long, copies long, vector binary")
     keys = ["label", "entry", "bucket"]
 
     def compare(block: dict[str, np.ndarray]) -> dict[str, np.ndarray] | None:
@@ -75,14 +83,15 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.93, missed: float
         linked &= linked.T
         if not linked.any():
             return None
-        new, codes = linked.copy(), np.ascontiguousarray(block["buckets"]).view(np.int64)
+        # A pair counts in the first table in which it shares a bucket.
+        new, own = linked.copy(), codes(np.ascontiguousarray(block["vector"]).view(np.float64))
         for entry in range(block["entry"][0]):
-            new &= codes[:, entry, None] != codes[None, :, entry]
+            new &= own[:, entry, None] != own[None, :, entry]
         found = linked.any(axis=1)
         counts = new @ block["copies"]
         return {"vec_id": block["vec_id"][found], "links": counts[found], "root": local_roots(block["vec_id"], linked)[found]}
 
-    blocks = comparison_blocks(rows.mapInArrow(hashed, fields), keys, "vec_id", BLOCK_ROWS)
+    blocks = comparison_blocks(entries, keys, "vec_id", BLOCK_ROWS, details=details)
     found = stored(blocks.mapInArrow(each_block(keys, compare, FOUND), "vec_id long, links long, root long"), "vectors")
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     components = connected_components(found, "vec_id", "root").withColumnRenamed("node", "vec_id")
@@ -94,10 +103,11 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.93, missed: float
         F.coalesce("component", "vec_id").alias("component_id"),
     )
     everything = vectors.join(stored(labelled, "vectors"), ["label", "embedding"], "left")
+    everything = everything.withColumns({c: F.when(F.col("vec_id").isNotNull(), F.col(c)) for c in ("n_links", "component_id")})
     component = F.coalesce("component_id", "vec_id")
     return everything.select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"),
+        F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"),
     )

@@ -37,7 +37,7 @@ KNOWN_CHARS = 40
 PORTION = 1 << 20
 
 #: Words whose prefixes are laid out together.
-LATTICE_WORDS = 20_000
+LATTICE_WORDS = 10_000
 
 #: Odd multiplier of the substring hash, which is taken modulo 2 ** 64.
 HASH_FACTOR = np.array([0x9E3779B97F4A7C15], dtype=np.uint64)

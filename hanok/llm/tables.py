@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from hanok.sinks.storage import run_dir
 
-RELEASE_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Settings of the queries whose results are stored: shuffle files are released when a
+#: query ends, and Python workers receive few long texts at a time.
+WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -28,16 +33,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     at once, so a job of many steps needs the disk of its largest step only.
     """
     spark = df.sparkSession
-    before = spark.conf.get(RELEASE_KEY, None)
-    path = run_dir(spark, name)
-    spark.conf.set(RELEASE_KEY, "true")
+    path, before = run_dir(spark, name), spark.conf.getAll
+    for key, value in WHILE_STORING.items():
+        spark.conf.set(key, value)
     try:
         df.select("*").write.parquet(path)
     finally:
-        if before is None:
-            spark.conf.unset(RELEASE_KEY)
-        else:
-            spark.conf.set(RELEASE_KEY, before)
+        for key in WHILE_STORING:
+            spark.conf.set(key, before[key]) if key in before else spark.conf.unset(key)
     table = spark.read.schema(df.schema).parquet(path)
     _paths[table] = path
     return table

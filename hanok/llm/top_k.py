@@ -28,24 +28,32 @@ CANDIDATE_ROWS = 16_384
 FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
-def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, pivots: int = 32) -> DataFrame:
+def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, pivots: int | None = None) -> DataFrame:
     """For each query row, the ``k`` other rows with the highest inner product.
 
     Components are turned into ``floor(scale * x)`` first, and products are
     exact integers.  Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
     ``score``; ties go to the smaller ``vec_id``, and queries with fewer than ``k``
     candidates return all.  Vectors that are null or hold null or non-finite
-    components take no part; shorter vectors count as if zeros followed.  Rows
-    that share the query's ``vec_id`` are not its candidates.
+    components take no part, nor do rows without a ``vec_id``; shorter vectors count
+    as if zeros followed.  Of rows that share an id, the one with the greatest
+    vector takes part.
+
+    There is a pivot for every ``QUERY_ROWS`` queries, and 256 at most, unless
+    ``pivots`` tells their number.  So even where the bounds exclude nothing, candidates
+    are copied no more often than there are blocks of queries to compare them with.
     """
-    rows = vectors.where(finite("embedding")).select(
+    rows = vectors.where(finite("embedding") & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("embedding"),
         F.coalesce(is_query, F.lit(False)).alias("is_query"),
     )
+    rows = rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"), F.bool_or("is_query").alias("is_query"))
+    rows = stored(rows, "top-k")
     length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-    number, width, longest = rows.agg(F.count("*"), F.max(F.size("embedding")), F.max(length)).first()
-    width = width or 0
+    totals = rows.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("embedding")), F.max(length))
+    number, asked, width, longest = totals.first()
+    width, pivots = width or 0, pivots or min(256, max(1, asked // QUERY_ROWS))
     chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("embedding").toArrow()["embedding"]
     centres = _lifted(matrix(chosen.combine_chunks(), width), longest or 0.0) if number else np.zeros((1, width + 1))
 

@@ -38,6 +38,32 @@ def test_near_duplicates(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i, _, _ in odd)
 
 
+def test_recall_at_the_default_setting(spark):
+    """Made-up pairs with a cosine just above the limit, in a label with many other vectors."""
+    rng = np.random.default_rng(11)
+    one = rng.standard_normal((1500, 24))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside = rng.standard_normal(one.shape)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    two = 0.931 * one + np.sqrt(1 - 0.931**2) * aside
+    rows = [(i, 1, v.tolist()) for i, v in enumerate(np.concatenate((one, two)))]
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>"))
+    linked = found.where("vec_id >= 1500 AND component_id = vec_id - 1500").count()
+    assert linked >= 0.995 * 1500
+
+
+def test_vectors_without_or_with_repeated_ids(spark):
+    rows = [(None, 1, [1.0, 2.0]), (1, 1, [1.0, 2.0]), (1, 1, [1.0, 2.0]), (2, 1, [1.0, 2.0]), (3, 1, [2.0, -1.0]), (3, 1, [0.0, 1.0])]
+    table = spark.createDataFrame(rows, FIELDS)
+    found = embedding_dedup.near_duplicates(table).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(None, 0, None, True), (1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True), (3, 0, 3, True)], key=str
+    )
+    best = top_k.top_products(table, F.col("vec_id") == 1, k=5).collect()
+    assert sorted(map(tuple, best)) == [(1, 1, 2, 5 * 65536), (1, 2, 3, 0)]
+
+
 def test_top_products(spark):
     rows, odd = made_vectors()
     table = spark.createDataFrame(rows + odd, FIELDS)
@@ -49,6 +75,8 @@ def test_top_products(spark):
         best = sorted((-int(whole[query] @ v), i) for i, v in whole.items() if i != query)[:5]
         expected += [(query, n, i, -s) for n, (s, i) in enumerate(best, 1)]
     assert sorted(map(tuple, found)) == sorted(expected)
+    cells = top_k.top_products(table, F.col("vec_id") % 10 == 0, pivots=7).collect()
+    assert sorted(map(tuple, cells)) == sorted(expected)
     few = top_k.top_products(table.where("vec_id < 3"), F.col("vec_id") == 0)
     assert few.count() == 2 and top_k.top_products(table.limit(0), F.lit(True)).count() == 0
 
