@@ -3,6 +3,7 @@
 import contextlib
 import io
 import re
+import sys
 
 import pytest
 
@@ -81,3 +82,30 @@ def test_fold_models_are_broadcast(spark, sf_dir):
 def test_building_search_reaches_the_scan(spark, sf_dir):
     text = plan(records.search_transactions(spark, sf_dir))
     assert "StringContains(BLDG_NM," in text
+
+
+class Stored(Exception):
+    """Carries the plan of the rows that a job was about to store."""
+
+
+# Jobs over all landed records; those that store a table first name the function that writes it.
+WHOLE_FEED = [
+    (records.cast_numeric_columns, ""),
+]
+
+
+@pytest.mark.parametrize("job, writer", WHOLE_FEED, ids=[j.__name__ for j, _ in WHOLE_FEED])
+def test_landed_records_are_spread_before_they_are_grouped(spark, sf_dir, monkeypatch, job, writer):
+    """A task that reads a file holds none of its records, so memory doesn't grow with the file."""
+    if writer:
+        def keep(df, *args, **options):
+            raise Stored(plan(df))
+
+        monkeypatch.setattr(sys.modules[job.__module__], writer, keep)
+        with pytest.raises(Stored) as stored:
+            job(spark, sf_dir)
+        text = str(stored.value)
+    else:
+        text = plan(job(spark, sf_dir))
+    steps = re.findall(r"^\(\d+\) (Exchange|\w*Aggregate|Sort|WindowGroupLimit|TakeOrdered\w*)", text, re.M)
+    assert steps[0] == "Exchange"
