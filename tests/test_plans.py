@@ -91,6 +91,7 @@ class Stored(Exception):
 # Jobs over all landed records; those that store a table first name the function that writes it.
 WHOLE_FEED = [
     (records.cast_numeric_columns, ""),
+    (records.filter_floor, ""),
 ]
 
 
