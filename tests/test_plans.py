@@ -92,6 +92,7 @@ class Stored(Exception):
 WHOLE_FEED = [
     (records.cast_numeric_columns, ""),
     (records.filter_floor, ""),
+    (records.first_rows, ""),
 ]
 
 
