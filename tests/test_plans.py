@@ -93,6 +93,7 @@ WHOLE_FEED = [
     (records.cast_numeric_columns, ""),
     (records.filter_floor, ""),
     (records.first_rows, ""),
+    (records.clean_transactions, "store_clean_table"),
 ]
 
 
