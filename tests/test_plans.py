@@ -94,6 +94,7 @@ WHOLE_FEED = [
     (records.filter_floor, ""),
     (records.first_rows, ""),
     (records.clean_transactions, "store_clean_table"),
+    (summaries.market_report_refresh, "store_clean_table"),
 ]
 
 
