@@ -95,6 +95,7 @@ WHOLE_FEED = [
     (records.first_rows, ""),
     (records.clean_transactions, "store_clean_table"),
     (summaries.market_report_refresh, "store_clean_table"),
+    (model.price_model_publish, "store_clean_table"),
 ]
 
 
