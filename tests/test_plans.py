@@ -96,6 +96,7 @@ WHOLE_FEED = [
     (records.clean_transactions, "store_clean_table"),
     (summaries.market_report_refresh, "store_clean_table"),
     (model.price_model_publish, "store_clean_table"),
+    (records.dedup_transactions, ""),
 ]
 
 
