@@ -10,7 +10,7 @@ from hanok.plans.sql import TYPED_CTE, day_rule, float_rule, int_rule
 from hanok.schema import RAW_FIELDS
 from hanok.sinks.files import parquet_overwrite
 from hanok.sinks.storage import run_dir
-from hanok.sources.tables import deal_records, distinct_records
+from hanok.sources.tables import deal_records, distinct_records, spread_records
 
 
 def raw_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def raw_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     written to a quarantine table; the returned rows read the full check back.
     """
     out = run_dir(spark, "raw_record_validation")
-    checked = quality.raw_record_validation(deal_records(spark, data_dir))
+    checked = quality.raw_record_validation(spread_records(deal_records(spark, data_dir)))
     parquet_overwrite(checked, f"{out}/checked")
     stored = spark.read.parquet(f"{out}/checked")
     parquet_overwrite(stored.where(~F.col("valid")), f"{out}/quarantine")

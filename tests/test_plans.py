@@ -97,6 +97,7 @@ WHOLE_FEED = [
     (summaries.market_report_refresh, "store_clean_table"),
     (model.price_model_publish, "store_clean_table"),
     (records.dedup_transactions, ""),
+    (quality.raw_record_validation, "parquet_overwrite"),
 ]
 
 
