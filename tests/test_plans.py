@@ -98,6 +98,7 @@ WHOLE_FEED = [
     (model.price_model_publish, "store_clean_table"),
     (records.dedup_transactions, ""),
     (quality.raw_record_validation, "parquet_overwrite"),
+    (quality.duplicate_sale_report, ""),
 ]
 
 
