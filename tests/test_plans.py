@@ -99,6 +99,7 @@ WHOLE_FEED = [
     (records.dedup_transactions, ""),
     (quality.raw_record_validation, "parquet_overwrite"),
     (quality.duplicate_sale_report, ""),
+    (feed.clean_table_year_overwrite, "write_tagged"),
 ]
 
 
