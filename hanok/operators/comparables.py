@@ -11,8 +11,9 @@ from hanok.operators.model import N_FEATURES, feature
 
 # Sales with the same values may be compared.
 ALIKE = ("CGG_NM", "BLDG_USG")
-# Rows of each side that meet in one group, and distances held at a time.
-GROUP_ROWS = 20_000
+# Rows of each side that meet in one group, rows that are searched together, and distances held at a time.
+GROUP_ROWS = 500_000
+BLOCK = 32
 DISTANCES = 4_000_000
 
 FOUND = pa.schema(
@@ -73,29 +74,94 @@ def comparable_sales(subjects: DataFrame, candidates: DataFrame, k: int = 5, day
 
 
 def _nearest(subjects: pa.Table, candidates: pa.Table, k: int, days: int) -> pa.Table:
-    """The ``k`` nearest candidates of each subject among those of one group."""
+    """The ``k`` nearest candidates of each subject among those of one group.
+
+    Both sides are cut into blocks of rows that lie close together.  A block of
+    subjects looks at the candidates' blocks from the nearest on, and only at
+    those that may hold a sale as near as the ``k`` that a subject has so far.
+    """
     if not subjects.num_rows or not candidates.num_rows:
         return FOUND.empty_table()
-
-    def spots(rows: pa.Table) -> np.ndarray:
-        return rows["spot"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
-
-    own, theirs, found = spots(subjects), spots(candidates), []
-    day, sold, ids = subjects["day"].to_numpy(), candidates["day"].to_numpy(), candidates["row_id"].to_numpy()
-    step = max(1, DISTANCES // len(theirs))
-    for start in range(0, len(own), step):
-        part = slice(start, start + step)
-        distance = np.sqrt(sum((own[part, None, i] - theirs[None, :, i]) ** 2 for i in range(own.shape[1]))).round(6)
-        ago = day[part, None] - sold[None, :]
-        distance[(ago < 1) | (ago > days)] = np.inf
-        last = min(k, len(theirs)) - 1
-        one, two = np.nonzero((distance <= np.partition(distance, last, axis=1)[:, last, None]) & np.isfinite(distance))
-        order = np.lexsort((ids[two], -sold[two], distance[one, two], one))
-        one, two = one[order], two[order]
-        first = np.searchsorted(one, one)  # where each subject's candidates begin
-        kept = np.arange(len(one)) - first < k
-        found.append((one[kept] + start, two[kept], distance[one[kept], two[kept]]))
+    own, theirs = _places(subjects, days), _places(candidates, days)
+    ids = candidates["row_id"].to_numpy()
+    listed = _lowest_ids(theirs, ids, k)
+    listed = listed[_packed(theirs[listed])]
+    theirs, ids, asked = theirs[listed], ids[listed], _packed(own)
+    day, sold = subjects["day"].to_numpy().astype("int64"), candidates["day"].to_numpy().astype("int64")[listed]
+    starts = np.arange(0, len(theirs), BLOCK)
+    low, high = np.minimum.reduceat(theirs, starts)[:, :-1], np.maximum.reduceat(theirs, starts)[:, :-1]
+    first, last = np.minimum.reduceat(sold, starts), np.maximum.reduceat(sold, starts)
+    found = []
+    for start in range(0, len(asked), BLOCK):
+        rows = asked[start : start + BLOCK]
+        spot, today = own[rows, :-1], day[rows]
+        gap = np.sqrt((np.maximum(0, np.maximum(low - spot.max(axis=0), spot.min(axis=0) - high)) ** 2).sum(axis=1))
+        blocks = np.flatnonzero((first < today.max()) & (last >= today.min() - days))
+        blocks = blocks[np.argsort(gap[blocks], kind="stable")]
+        best, chosen = np.full((len(rows), k), np.inf), np.zeros((len(rows), k), "int64")
+        at, taken = 0, 1
+        while at < len(blocks):
+            # Distances are rounded to 6 digits, so a block slightly farther away may still hold an equal one.
+            open_ = np.flatnonzero(best[:, -1] + 1e-6 >= gap[blocks[at]])
+            if not len(open_):
+                break
+            within = np.searchsorted(gap[blocks], best[open_, -1].max() + 1e-6, "right") - at
+            taken = max(1, min(taken, within, DISTANCES // (BLOCK * len(open_))))
+            near = (starts[blocks[at : at + taken], None] + np.arange(BLOCK)).ravel()
+            near = near[near < len(theirs)]
+            at, taken = at + taken, taken * 2
+            distance = _distances(spot[open_], theirs[near])
+            ago = today[open_, None] - sold[None, near]
+            distance[(ago < 1) | (ago > days)] = np.inf
+            one, two = np.nonzero((distance <= best[open_, -1:]) & np.isfinite(distance))
+            if len(one) > k * len(open_):
+                limit = np.partition(distance, min(k, len(near)) - 1, axis=1)[:, min(k, len(near)) - 1]
+                nearer = distance[one, two] <= limit[one]
+                one, two = one[nearer], two[nearer]
+            kept, place = np.nonzero(np.isfinite(best[open_]))
+            who = np.concatenate([one, kept])
+            which = np.concatenate([near[two], chosen[open_[kept], place]])
+            far = np.concatenate([distance[one, two], best[open_[kept], place]])
+            order = np.lexsort((ids[which], -sold[which], far, who))
+            who, which, far = who[order], which[order], far[order]
+            rank = np.arange(len(who)) - np.searchsorted(who, who)
+            who, which, far, rank = (x[rank < k] for x in (who, which, far, rank))
+            best[open_[who], rank], chosen[open_[who], rank] = far, which
+        who, rank = np.nonzero(np.isfinite(best))
+        found.append((rows[who], listed[chosen[who, rank]], best[who, rank]))
     one, two, distance = map(np.concatenate, zip(*found))
-    chosen = candidates.take(pa.array(two))
-    columns = [subjects["row_id"].take(pa.array(one)), chosen["row_id"], chosen["day"].cast(pa.date32()), chosen["THING_AMT"], pa.array(distance)]
+    nearest = candidates.take(pa.array(two))
+    columns = [subjects["row_id"].take(pa.array(one)), nearest["row_id"], nearest["day"].cast(pa.date32()), nearest["THING_AMT"], pa.array(distance)]
     return pa.Table.from_arrays(columns, schema=FOUND)
+
+
+def _places(rows: pa.Table, days: int) -> np.ndarray:
+    """Each row's scaled features, and its day on a scale on which ``days`` are about as wide as a feature."""
+    spots = rows["spot"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+    return np.column_stack([spots, rows["day"].to_numpy() * (4 / days)])
+
+
+def _distances(places: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """From each place to each other one, over the columns of ``places``, rounded to 6 digits."""
+    return np.sqrt(sum((places[:, None, i] - others[None, :, i]) ** 2 for i in range(places.shape[1]))).round(6)
+
+
+def _lowest_ids(places: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Rows with the ``k`` lowest ids of each place; others are never among the ``k`` nearest."""
+    order = np.lexsort((ids, *places.T))
+    new = np.append(True, (places[order[1:]] != places[order[:-1]]).any(axis=1))
+    rank = np.arange(len(order)) - np.flatnonzero(new)[np.cumsum(new) - 1]
+    return order[rank < k]
+
+
+def _packed(places: np.ndarray) -> np.ndarray:
+    """An order in which each ``BLOCK`` rows lie close together: halves, cut across their widest side, again and again."""
+    order, size = np.arange(len(places)), BLOCK
+    while size < len(order):
+        size *= 2
+    while size > BLOCK:
+        starts, piece, there = np.arange(0, len(order), size), np.arange(len(order)) // size, places[order]
+        widest = (np.maximum.reduceat(there, starts) - np.minimum.reduceat(there, starts)).argmax(axis=1)
+        order = order[np.lexsort((there[np.arange(len(order)), widest[piece]], piece))]
+        size //= 2
+    return order

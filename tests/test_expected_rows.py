@@ -5,6 +5,8 @@ import json
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,6 +145,24 @@ def test_comparable_sales_equal_a_plain_search(spark, monkeypatch):
     assert [r[5] for r in found] == pytest.approx([r[5] for r in sorted(expected)], abs=1e-6)
 
 
+def test_comparable_sales_look_at_near_candidates_only(monkeypatch):
+    """The search in one large group compares each sale with a small share of the earlier ones."""
+    rng, looked, distances = np.random.default_rng(3), [], comparables._distances
+
+    def counted(places, others):
+        looked.append(len(places) * len(others))
+        return distances(places, others)
+
+    def made(n, since):
+        day = pa.array(rng.integers(since, since + 365, n).astype("int32"))
+        return pa.table({"row_id": np.arange(n), "day": day, "THING_AMT": day, "spot": pa.array(list(rng.normal(size=(n, 3))))})
+
+    monkeypatch.setattr(comparables, "_distances", counted)
+    found = comparables._nearest(made(2_000, 365), made(50_000, 182), 5, 365)
+    assert found.num_rows == 5 * 2_000
+    assert sum(looked) < 2_000 * 50_000 / 5
+
+
 def test_cleaning_an_empty_table(spark):
     nothing = spark.createDataFrame([], "row_id long, " + ", ".join(f"{f} string" for f in RAW_FIELDS))
     assert clean_transactions(nothing).where(F.lit(True)).count() == 0
